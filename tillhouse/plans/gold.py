@@ -163,10 +163,11 @@ class StarSchema:
     both facts, so fact surrogate keys always match the dimensions.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = S.DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, as_of: dt.date = S.DEFAULT_AS_OF,
+                 bronze=None):
         self.spark = spark
         self.as_of = as_of
-        self.bronze = S.BronzeInputs(spark, source_dir)
+        self.bronze = bronze if bronze is not None else S.BronzeInputs(spark, source_dir)
 
     # silver -----------------------------------------------------------------
     @cached_property
@@ -219,8 +220,12 @@ class StarSchema:
         return dim_stores(self.silver_stores)
 
     # facts -------------------------------------------------------------------
-    def fact_sales(self) -> DataFrame:
-        """Every matching product, customer version and rate row joined to each sale."""
+    def fact_sales(self, keep_business_keys: bool = False) -> DataFrame:
+        """Every matching product, customer version and rate row joined to each sale.
+
+        ``keep_business_keys`` adds the sale's own product and customer keys as
+        ``_sale_product_key`` and ``_sale_customer_key``, for tracing misses.
+        """
         sales = self.silver_sales
         prod = broadcast_if_small(self.dim_products.select(
             F.col("product_key").alias("_p_key"), "product_surrogate_key", "unit_cost_usd", "unit_price_usd",
@@ -242,7 +247,9 @@ class StarSchema:
             "row_key", "order_number", "line_item", F.col("customer_surrogate_key").alias("customer_key"),
             F.col("store_surrogate_key").alias("store_key"), F.col("product_surrogate_key").alias("product_key"),
             F.col("exchange_surrogate_key").alias("exchange_key"), "order_date", "delivery_date", "quantity",
-            *usd, F.col("currency_name").alias("country_currency"), *local)
+            *usd, F.col("currency_name").alias("country_currency"), *local,
+            *([sales["product_key"].alias("_sale_product_key"), sales["customer_key"].alias("_sale_customer_key")]
+              if keep_business_keys else []))
 
     def _product_pick(self) -> DataFrame:
         """Per business product key, the dimension row with the smallest surrogate key."""
