@@ -8,6 +8,7 @@ functions perform the load into a :class:`~tillhouse.sources.tables.Warehouse`.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_birthday_text, parse_month_day_year
 from tillhouse.functions.keys import padded_row_key
+from tillhouse.operators.dedup import first_per_group
 from tillhouse.operators.incremental import AppendPlan, first_seen_plan, high_water_mark_plan
 from tillhouse.operators.joins import checkpointed
-from tillhouse.operators.scd2 import applied_changes, scd2_apply
+from tillhouse.operators.ordering import By
+from tillhouse.operators.scd2 import applied_changes, scd2_apply, valid_on
 from tillhouse.schemas import (
     BRONZE_SALES_COLUMNS, CATEGORY_COLUMNS, CURRENCY_TEXT_COLUMNS, CUSTOMER_CHANGE_FIELDS,
     CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_EXTRACT_COLUMNS, STORE_COLUMNS, SUBCATEGORY_COLUMNS,
@@ -69,7 +72,6 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     files already loaded and appends nothing. The mark and the row count come
     from the table as it stands; all new files go in one committed write.
     """
-    spark = warehouse.spark
     prior_mark, prior_rows = None, 0
     pending = extract
     if warehouse.exists("bronze", "pos_sales"):
@@ -84,7 +86,6 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     report = checkpointed(plan.file_report().withColumnRenamed("_file", "extract_file")
                           .withColumnRenamed("_landed", "landed_at").withColumnRenamed("_mark", "mark"))
     warehouse.append("audit", "sales_load_log", report)
-    del spark
     return report
 
 
@@ -336,3 +337,19 @@ def load_customers_csv(spark: SparkSession, path: str, encoding: str = "windows-
 
 def products_from_source(products: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_COLUMNS)
+
+
+def customers_as_of(history: DataFrame, day) -> DataFrame:
+    """Each customer's version valid on ``day``: start <= day < end (open end allowed).
+
+    Several valid versions resolve to the greatest start date, then the active one,
+    then the other columns ascending with NULL first; keys with none are absent.
+    """
+    valid = history.filter(valid_on(history, day))
+    return first_per_group(valid.select(*CUSTOMER_COLUMNS), ["customer_key"],
+                           [By("start_date", descending=True), By("is_active", descending=True)])
+
+
+def customers_as_of_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer snapshot on 2020-06-30 from the type 2 history."""
+    return customers_as_of(customer_scd2_load_query(spark, source_dir), dt.date(2020, 6, 30))
