@@ -1,20 +1,54 @@
 """Reference SQL for queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file next to this module is a DuckDB statement over the
-landed tables registered as views under their names; tests compare the Spark job
-with it.
+landed tables, registered as views under their names; tests compare the Spark job
+with it. Statements share building blocks from ``sql/shared/<name>.sql``; a file
+names the blocks it uses on a first line ``-- with: a, b``, and each block is
+placed in front of the statement as a common table expression.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_WITH = re.compile(r"^--\s*with:\s*(.+)$", re.M)
+
+
+def _folder():
+    return resources.files("tillhouse.plans").joinpath("sql")
+
+
+def _uses(text: str) -> list[str]:
+    m = _WITH.search(text)
+    return [n.strip() for n in m.group(1).split(",") if n.strip()] if m else []
+
+
+def _expand(text: str, shared: dict[str, str]) -> str:
+    order: list[str] = []
+
+    def visit(name: str) -> None:
+        if name in order:
+            return
+        for dep in _uses(shared[name]):
+            visit(dep)
+        order.append(name)
+
+    for name in _uses(text):
+        visit(name)
+    if not order:
+        return text
+    ctes = ",\n".join(f"{name} AS (\n{shared[name].strip()}\n)" for name in order)
+    return f"WITH {ctes}\nSELECT * FROM (\n{text.strip()}\n) AS result"
+
 
 def oracle_statements() -> dict[str, str]:
-    """Query name -> SQL text, for every statement shipped with the package."""
-    folder = resources.files("tillhouse.plans").joinpath("sql")
+    """Query name -> complete DuckDB statement, for every statement shipped with the package."""
+    folder = _folder()
+    shared = {p.name[:-4]: p.read_text(encoding="utf-8")
+              for p in folder.joinpath("shared").iterdir() if p.name.endswith(".sql")}
     out = {}
     for item in sorted(folder.iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+            out[item.name[:-4]] = _expand(item.read_text(encoding="utf-8"), shared)
     return out
