@@ -3,7 +3,8 @@
 The classic loader walks files one by one, reading the target's largest key
 before each file. Because every line that is skipped has a key at or below the
 mark, the mark in front of file *i* equals the largest key of *all* lines in the
-files before *i*. So the walk becomes: one aggregate per file, a running maximum
+files before *i* (once the target holds a key at all; a target whose rows all
+lack a key never accepts another line). So the walk becomes: one aggregate per file, a running maximum
 over the (small) per-file table, and a filter of the lines against their file's
 mark, all in one job.
 """
@@ -55,16 +56,24 @@ def high_water_mark_plan(lines: DataFrame, *, file_col: str, landed_col: str, ke
     # schedule, not by the data volume, so an unpartitioned window is safe here.
     in_order = Window.orderBy("_landed", "_file")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A target that holds rows but no key (the first file had only NULL keys) has
+    # a NULL mark, against which no key compares greater: nothing loads after it.
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if prior_rows > 0:
+        frozen = F.lit(prior_mark is None)
+    else:
+        frozen = F.first("_file_max").over(whole).isNull()
     files = files.select(
         "_file", "_landed",
         F.greatest(F.lit(prior_mark).cast("string"), F.max("_file_max").over(earlier)).alias("_mark"),
-        ((F.row_number().over(in_order) == 1) & F.lit(prior_rows == 0)).alias("_into_empty"))
+        ((F.row_number().over(in_order) == 1) & F.lit(prior_rows == 0)).alias("_into_empty"),
+        frozen.alias("_frozen"))
     files = checkpointed(files)
     marked = keyed.join(broadcast_if_small(files), "_file", "inner")
     key = F.col(key_col)
-    keep = F.col("_into_empty") | (key.isNotNull() & (key > F.col("_mark")))
-    flagged = marked.withColumn("_appended", F.coalesce(keep, F.lit(False))).drop("_into_empty", "_landed")
-    return AppendPlan(flagged, files.drop("_into_empty"))
+    keep = F.col("_into_empty") | (~F.col("_frozen") & key.isNotNull() & (key > F.col("_mark")))
+    flagged = marked.withColumn("_appended", F.coalesce(keep, F.lit(False))).drop("_into_empty", "_landed", "_frozen")
+    return AppendPlan(flagged, files.drop("_into_empty", "_frozen"))
 
 
 def first_seen_plan(lines: DataFrame, *, file_col: str, landed_col: str, key_col: str,

@@ -1,5 +1,6 @@
 -- Bronze sales: extract files in landing order; the first file loads whole, later
--- lines load when their padded row key sorts above the largest key of all earlier files.
+-- lines load when their padded row key sorts above the largest key of all earlier files
+-- (never, when the first file held no key at all).
 WITH keyed AS (
     SELECT *, CASE WHEN order_number IS NOT NULL AND line_item IS NOT NULL
                    THEN format('{:07d}_{:03d}', order_number, line_item) END AS row_key
@@ -9,10 +10,11 @@ WITH keyed AS (
 ), marks AS (
     SELECT extract_file,
            max(file_max) OVER (ORDER BY landed, extract_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
-           row_number() OVER (ORDER BY landed, extract_file) AS position
+           row_number() OVER (ORDER BY landed, extract_file) AS position,
+           first_value(file_max) OVER (ORDER BY landed, extract_file) AS first_file_max
     FROM files
 )
 SELECT k.order_number, k.line_item, k.order_date, k.delivery_date, k.customer_key, k.store_key, k.product_key,
        k.quantity, k.currency_code, k.row_key, k.extract_file, k.landed_at
 FROM keyed k JOIN marks m USING (extract_file)
-WHERE m.position = 1 OR (k.row_key IS NOT NULL AND k.row_key > m.mark)
+WHERE m.position = 1 OR (m.first_file_max IS NOT NULL AND k.row_key IS NOT NULL AND k.row_key > m.mark)
