@@ -18,6 +18,24 @@ from tillhouse.session import shared_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the record position in the low 33 bits
 
 
+# Target bytes per range partition when the partition count is derived from the plan's size estimate.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Range partitions for ``df``: its estimated size over 128 MB, at most the shuffle partition count.
+
+    The estimate is the optimizer's, taken without running a job; a small
+    dimension gets one partition, which needs no sampling of range boundaries.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: use the full parallelism
+        return limit
+    return max(1, min(limit, -(-size // BYTES_PER_PARTITION)))
+
+
 def number_rows(df: DataFrame, order: list[By], name: str, start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering rows ``start..start+N-1`` in ``order``; the result is materialised.
@@ -27,7 +45,7 @@ def number_rows(df: DataFrame, order: list[By], name: str, start: int = 1,
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     cols = sort_columns(order)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -172,7 +172,15 @@ class StarSchema:
     # silver -----------------------------------------------------------------
     @cached_property
     def silver_sales(self) -> DataFrame:
-        return checkpointed(S.silver_copy(self.bronze.sales, S.BRONZE_SALES_COLUMNS, self.as_of))
+        """Silver sales, hash-partitioned on (customer, order date) and checkpointed.
+
+        The point-in-time customer lookup joins on exactly these columns, and a
+        checkpoint keeps its partitioning, so that join reads the sales without
+        another shuffle; the order date spreads a busy customer over many tasks.
+        """
+        sales = S.silver_copy(self.bronze.sales, S.BRONZE_SALES_COLUMNS, self.as_of)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return checkpointed(sales.repartition(n, "customer_key", "order_date"))
 
     @cached_property
     def silver_customers(self) -> DataFrame:

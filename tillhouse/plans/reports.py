@@ -104,18 +104,21 @@ def top_products_by_margin(wide: DataFrame, top: int = 5) -> DataFrame:
 
 
 def customer_cohort_retention(wide: DataFrame) -> DataFrame:
-    """Customers grouped by first-purchase month, counted per following month in which they buy."""
-    facts = wide.filter(F.col("customer_key").isNotNull()).select(
-        F.col("customer_business_key").alias("ck"), _month().alias("m"))
-    active = facts.distinct()
-    cohorts = active.groupBy("ck").agg(F.min("m").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    joined = active.join(cohorts, "ck")
-    months_since = (F.months_between(F.col("m"), F.col("cohort_month"))).cast("int")
-    counts = joined.groupBy("cohort_month", months_since.alias("months_since")).agg(
+    """Customers grouped by first-purchase month, counted per following month in which they buy.
+
+    Every cohort customer buys in month 0, so the cohort size is the month-0
+    count. Both windows run over per-customer months or per-cohort months,
+    which the calendar bounds.
+    """
+    active = wide.filter(F.col("customer_key").isNotNull()).select(
+        F.col("customer_business_key").alias("ck"), _month().alias("m")).distinct()
+    with_cohort = active.withColumn("cohort_month", F.min("m").over(Window.partitionBy("ck")))
+    months_since = F.months_between(F.col("m"), F.col("cohort_month")).cast("int")
+    counts = with_cohort.groupBy("cohort_month", months_since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"))
-    return counts.join(sizes, "cohort_month").select("cohort_month", "months_since", "active_customers",
-                                                     "cohort_size")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def customer_geography_sales(wide: DataFrame) -> DataFrame:
