@@ -34,3 +34,14 @@ def parse_birthday_text(col: Column | str) -> Column:
 def date_text(col: Column | str) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(_c(col), "yyyy-MM-dd")
+
+
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` value, independent of the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _c(col))
+
+
+def midnight(day) -> Column:
+    """A date as a ``timestamp_ntz`` literal at midnight."""
+    return F.lit(day).cast("date").cast("timestamp_ntz")

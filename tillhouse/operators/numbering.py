@@ -4,12 +4,12 @@
 the rows are range-partitioned and sorted on the full order, materialised with a
 reliable checkpoint (range boundaries are sampled, so they must be fixed once),
 counted per partition, and numbered as ``offset(partition) + position``. Only the
-per-partition counts, one row per partition, are broadcast.
+per-partition counts, one row per partition, reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import By, sort_columns
@@ -51,11 +51,14 @@ def number_rows(df: DataFrame, order: list[By], name: str, start: int = 1,
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)
     position = F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so one window task and a broadcast are safe.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_pid"), "inner")
-    return numbered.select(
-        (F.col("_offset") + position + F.lit(start)).cast("long").alias(name),
+    # One count per partition: at most ``n`` small rows, turned into a literal
+    # array of offsets, so numbering is a projection with no join or window.
+    counts = dict(tagged.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), (part + 1).cast("int"))
+    return tagged.select(
+        (offset.cast("long") + position + F.lit(start)).cast("long").alias(name),
         *[F.col(c) for c in df.columns])

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.dates import ntz_micros
+
 
 @dataclass(frozen=True)
 class By:
@@ -43,8 +45,10 @@ def _ascending_proxy(b: By, dtype: T.DataType) -> Column:
         return c
     if isinstance(dtype, T.DateType):
         return -F.unix_date(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else c)
+    if isinstance(dtype, T.TimestampNTZType):
+        return -ntz_micros(c)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
     if isinstance(dtype, T.BooleanType):
         return ~c
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,

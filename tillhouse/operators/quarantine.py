@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import midnight
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ordering import asc
 
@@ -33,7 +34,7 @@ def number_findings(findings: DataFrame, id_col: str = "quarantine_id", start: i
 
 
 def stamp(as_of: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    return midnight(as_of)
 
 
 def new_findings(existing: DataFrame | None, found: DataFrame, key: str = "business_key") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import norm_code, norm_text
-from tillhouse.operators.joins import broadcast_if_small, checkpointed
+from tillhouse.operators.joins import broadcast_if_small, bucketed_copy, checkpointed
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ordering import By, asc
 from tillhouse.plans import silver as S
@@ -172,15 +172,15 @@ class StarSchema:
     # silver -----------------------------------------------------------------
     @cached_property
     def silver_sales(self) -> DataFrame:
-        """Silver sales, hash-partitioned on (customer, order date) and checkpointed.
+        """Silver sales, materialised once as a table bucketed on (customer, order date).
 
-        The point-in-time customer lookup joins on exactly these columns, and a
-        checkpoint keeps its partitioning, so that join reads the sales without
-        another shuffle; the order date spreads a busy customer over many tasks.
+        The point-in-time customer lookup groups and joins on exactly these
+        columns, so with the bucketed layout neither step shuffles the sales;
+        the order date spreads a busy customer over many buckets.
         """
         sales = S.silver_copy(self.bronze.sales, S.BRONZE_SALES_COLUMNS, self.as_of)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return checkpointed(sales.repartition(n, "customer_key", "order_date"))
+        return bucketed_copy(sales, ["customer_key", "order_date"], n, "silver-sales")
 
     @cached_property
     def silver_customers(self) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import parse_money
 from tillhouse.functions.rules import first_match, whole_value_match
 from tillhouse.functions.text import blank_characters, fold_accents, fold_text, norm_text
@@ -31,7 +32,7 @@ EARLIEST_BIRTHDAY = dt.date(1920, 1, 1)
 
 def load_stamp(as_of: dt.date) -> Column:
     """The run date at midnight, as the silver load timestamp."""
-    return F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz").alias("dwh_create_date")
+    return midnight(as_of).alias("dwh_create_date")
 
 
 def patch_by_key(key: str, column: str, patches: dict) -> Column:
