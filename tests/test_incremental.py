@@ -111,3 +111,14 @@ def test_anti_join_query_on_landed_tables(spark, smallest):
     df = sales_incremental_anti_join_query(spark, smallest)
     assert df.count() == df.select("row_key").distinct().count()
     assert df.filter("row_key is null").count() == 0
+
+
+def test_load_interrupted_before_its_log_is_redone_once(spark, tmp_path):
+    rows = make_rows([(0, 5, 1, 1), (1, 9, 1, 2), (1, 3, 1, 1)])
+    w = Warehouse(spark, str(tmp_path / "wh"))
+    load_sales_extracts(w, spark.createDataFrame(rows, EXTRACT_DDL))
+    # simulate a crash after the lines were written but before the log was: drop the log pointer
+    log_pointer = tmp_path / "wh" / "audit" / "sales_load_log" / "_current.json"
+    log_pointer.unlink()
+    load_sales_extracts(w, spark.createDataFrame(rows, EXTRACT_DDL))
+    assert w.count("bronze", "pos_sales") == 2

@@ -9,6 +9,7 @@ functions perform the load into a :class:`~tillhouse.sources.tables.Warehouse`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tillhouse.functions.dates import parse_birthday_text, parse_month_day_year
 from tillhouse.functions.keys import padded_row_key
 from tillhouse.operators.dedup import first_per_group
 from tillhouse.operators.incremental import AppendPlan, first_seen_plan, high_water_mark_plan
-from tillhouse.operators.joins import checkpointed
+from tillhouse.operators.joins import broadcast_if_small, checkpointed
 from tillhouse.operators.ordering import By
 from tillhouse.operators.scd2 import applied_changes, scd2_apply, valid_on
 from tillhouse.schemas import (
@@ -68,24 +69,33 @@ def sales_incremental_anti_join_query(spark: SparkSession, source_dir: str) -> D
 def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """Append the not-yet-loaded extract files to ``bronze.pos_sales``; returns the per-file report.
 
-    Each appended line keeps its file name and landing time, so a rerun finds the
-    files already loaded and appends nothing. The mark and the row count come
-    from the table as it stands; all new files go in one committed write.
+    The load log ``audit.sales_load_log`` holds one row per loaded file (its
+    mark, lines and largest appended key), so the state in front of a load comes
+    from that small table, never from a scan of the sales. The lines of one load
+    go to a folder named after the set of files it loads, and the log is written
+    after them: a load interrupted between the two writes is redone into the same
+    folder, so no line is appended twice.
     """
     prior_mark, prior_rows = None, 0
     pending = extract
-    if warehouse.exists("bronze", "pos_sales"):
-        current = warehouse.read("bronze", "pos_sales")
-        stats = current.agg(F.max("row_key").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        prior_mark, prior_rows = stats["m"], stats["n"]
-        loaded = current.select("extract_file").distinct()
-        pending = extract.join(loaded, "extract_file", "left_anti")
+    if warehouse.exists("audit", "sales_load_log"):
+        log = warehouse.read("audit", "sales_load_log")
+        state = log.agg(F.max("max_key").alias("m"), F.sum("rows_appended").alias("n")).first()
+        prior_mark, prior_rows = state["m"], int(state["n"] or 0)
+        pending = extract.join(broadcast_if_small(log.select(F.col("extract_file"))), "extract_file", "left_anti")
     plan = plan_sales_append(pending, prior_mark, prior_rows)
+    files = sorted(r[0] for r in plan.files.select("_file").collect())
+    if not files:
+        return plan.file_report().limit(0)
+    load_id = "load-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     appended = plan.appended.select(*BRONZE_SALES_COLUMNS, "extract_file", "landed_at")
-    warehouse.append("bronze", "pos_sales", appended)
-    report = checkpointed(plan.file_report().withColumnRenamed("_file", "extract_file")
-                          .withColumnRenamed("_landed", "landed_at").withColumnRenamed("_mark", "mark"))
-    warehouse.append("audit", "sales_load_log", report)
+    warehouse.append("bronze", "pos_sales", appended, version=load_id)
+    written = warehouse.read_version("bronze", "pos_sales", load_id) \
+        .groupBy("extract_file").agg(F.max("row_key").alias("max_key"))
+    report = (plan.file_report().withColumnRenamed("_file", "extract_file").withColumnRenamed("_landed", "landed_at")
+              .withColumnRenamed("_mark", "mark").join(written, "extract_file", "left"))
+    report = checkpointed(report)
+    warehouse.append("audit", "sales_load_log", report, version=load_id)
     return report
 
 
