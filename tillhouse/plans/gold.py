@@ -305,7 +305,8 @@ class StarSchema:
         sales = self.silver_sales
         prod = broadcast_if_small(checkpointed(self._product_pick()))
         store = broadcast_if_small(self.dim_stores.select(
-            F.col("store_key").alias("_s_key"), "store_surrogate_key", "store_country"))
+            F.col("store_key").alias("_s_key"), "store_surrogate_key", "store_country",
+            F.col("square_meters").alias("store_square_meters")))
         rate = broadcast_if_small(checkpointed(self._rate_pick()))
         cust = self._customer_pick(sales)
         joined = (sales
@@ -327,7 +328,7 @@ class StarSchema:
             F.when(F.col("customer_surrogate_key").isNotNull(), sales["customer_key"]).alias("customer_business_key"),
             "customer_name", "customer_country", "customer_continent",
             F.when(F.col("store_surrogate_key").isNotNull(), sales["store_key"]).alias("store_business_key"),
-            "store_country", "exchange_currency", "exchange_value")
+            "store_country", "store_square_meters", "exchange_currency", "exchange_value")
 
     def fact_sales_point_in_time(self) -> DataFrame:
         return self.fact_wide.select(*FACT_COLUMNS)

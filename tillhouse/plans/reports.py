@@ -186,6 +186,31 @@ def fact_sales_asof_rate(model: StarSchema) -> DataFrame:
                          .alias("product_price_local_currency"))
 
 
+def store_area_productivity(wide: DataFrame) -> DataFrame:
+    """Yearly revenue per square metre of each physical store (stores with a positive area)."""
+    facts = wide.filter(F.col("store_key").isNotNull() & F.col("product_key").isNotNull()
+                        & (F.col("store_square_meters") > 0))
+    yearly = facts.groupBy(F.year("order_date").alias("year"), F.col("store_business_key").alias("store_key"),
+                           "store_country", F.col("store_square_meters").alias("square_meters")).agg(
+        F.coalesce(_sum_money("product_price_usd"), F.lit(0).cast(MONEY)).alias("revenue_usd"))
+    return yearly.withColumn("revenue_per_square_meter",
+                             F.col("revenue_usd").cast("double") / F.col("square_meters"))
+
+
+def currency_rate_gaps(rates: DataFrame) -> DataFrame:
+    """Runs of consecutive days without a usable rate, per currency, between its first and last rate.
+
+    A day has a rate when some row of the currency on that date has a value. The
+    window runs per currency over its distinct rate days, bounded by the calendar.
+    """
+    days = rates.filter(F.col("exchange").isNotNull()).select("currency", "rate_date").distinct()
+    nxt = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    spans = days.withColumn("_next", nxt).filter(F.datediff("_next", "rate_date") > 1)
+    return spans.select("currency", F.date_add("rate_date", 1).alias("gap_start"),
+                        F.date_sub("_next", 1).alias("gap_end"),
+                        (F.datediff("_next", "rate_date") - 1).alias("missing_days"))
+
+
 # ---------------------------------------------------------------------------
 # Reports over silver sales and rates only
 # ---------------------------------------------------------------------------
@@ -215,7 +240,7 @@ def exchange_rate_monthly_stats(rates: DataFrame) -> DataFrame:
     distinct = rates.filter(F.col("exchange").isNotNull()).select("rate_date", "currency", "exchange").distinct()
     return distinct.groupBy("currency", _month("rate_date").alias("month")).agg(
         F.countDistinct("rate_date").alias("days"), F.min("exchange").alias("min_rate"),
-        F.max("exchange").alias("max_rate"), F.avg("exchange").cast("double").alias("avg_rate"),
+        F.max("exchange").alias("max_rate"), F.avg(F.col("exchange").cast("double")).alias("avg_rate"),
         F.min(F.struct("rate_date", "exchange")).getField("exchange").alias("first_rate"),
         F.max(F.struct("rate_date", (-F.col("exchange")).alias("neg"))).getField("neg").alias("_neg_last"),
     ).withColumn("last_rate", (-F.col("_neg_last")).cast("decimal(10,4)")).drop("_neg_last")
@@ -332,3 +357,13 @@ def order_basket_summary_query(spark, source_dir):
 def approx_distinct_customers_monthly_query(spark, source_dir):
     """Estimated distinct buying customers per month."""
     return approx_distinct_customers_monthly(BronzeInputs(spark, source_dir).sales)
+
+
+def store_area_productivity_query(spark, source_dir):
+    """Yearly revenue per square metre of each physical store."""
+    return store_area_productivity(_wide(spark, source_dir))
+
+
+def currency_rate_gaps_query(spark, source_dir):
+    """Runs of days without a usable exchange rate, per currency."""
+    return currency_rate_gaps(BronzeInputs(spark, source_dir).rates)

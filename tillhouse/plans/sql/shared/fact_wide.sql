@@ -36,7 +36,8 @@ SELECT n.row_key, n.order_number, n.line_item, c.customer_surrogate_key AS custo
        CAST(round(p.unit_price_usd * n.quantity * e.exchange_value, 2) AS DECIMAL(10,2)) AS product_price_local_currency,
        p.product_key AS product_business_key, p.product_name, p.category_name, p.price_band, p.is_seasonal,
        c.customer_key AS customer_business_key, c.customer_name, c.customer_country, c.customer_continent,
-       st.store_key AS store_business_key, st.store_country, e.exchange_currency, e.exchange_value
+       st.store_key AS store_business_key, st.store_country, st.square_meters AS store_square_meters,
+       e.exchange_currency, e.exchange_value
 FROM numbered n
 LEFT JOIN cust1 c ON n.sale_id = c.sale_id
 LEFT JOIN prod1 p ON n.product_key = p.product_key

@@ -34,11 +34,53 @@ def normalized_rows(rows, float_digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, float_digits) for v in row) for row in rows)
 
 
+def _is_float(v) -> bool:
+    return isinstance(v, float) and not isinstance(v, bool)
+
+
+def _close(x, y, rel: float) -> bool:
+    if _is_float(x) and _is_float(y):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
+def _tolerant_equal(a: Counter, b: Counter, rel: float) -> bool:
+    """Multisets equal when floating values may differ by a relative ``rel``."""
+    if sum(a.values()) != sum(b.values()):
+        return False
+
+    def groups(c: Counter) -> dict:
+        out: dict = {}
+        for row, n in c.items():
+            key = tuple(None if _is_float(v) else v for v in row)
+            out.setdefault(key, []).extend([row] * n)
+        return out
+
+    ga, gb = groups(a), groups(b)
+    if set(ga) != set(gb):
+        return False
+    for key, rows_a in ga.items():
+        rows_b = gb[key]
+        if len(rows_a) != len(rows_b):
+            return False
+        def float_part(r):
+            return tuple((v if _is_float(v) else 0.0) for v in r)
+
+        for ra, rb in zip(sorted(rows_a, key=float_part), sorted(rows_b, key=float_part)):
+            if not all(_close(x, y, rel) for x, y in zip(ra, rb)):
+                return False
+    return True
+
+
 def compare_rows(spark_rows, ref_rows, float_digits: int = 6, limit: int = 5) -> list[str]:
-    """Differences between two row lists as multisets; empty when they agree."""
-    a, b = normalized_rows(spark_rows, float_digits), normalized_rows(ref_rows, float_digits)
-    if a == b:
+    """Differences between two row lists as multisets; empty when they agree.
+
+    Decimals and floats are compared as floats with a relative tolerance of 1e-9.
+    """
+    a, b = normalized_rows(spark_rows, 12), normalized_rows(ref_rows, 12)
+    if a == b or _tolerant_equal(a, b, 1e-9):
         return []
+    a, b = normalized_rows(spark_rows, float_digits), normalized_rows(ref_rows, float_digits)
     only_a, only_b = a - b, b - a
     out = [f"spark rows {sum(a.values())}, reference rows {sum(b.values())}"]
     out += [f"  only spark: {r} x{n}" for r, n in list(only_a.items())[:limit]]
