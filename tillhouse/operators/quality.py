@@ -68,6 +68,24 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
 
 
+def rows_with_duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Whole rows whose key occurs on more than one row; NULL keys never match."""
+    repeated = duplicate_keys(df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])), keys)
+    return df.join(repeated.select(*keys), keys, "left_semi")
+
+
+def preview_rows(df: DataFrame, n: int = 100, order: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` by ``order`` (a top-n sort, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """NaN in floating columns replaced by NULL, other columns unchanged."""
+    floating = (T.FloatType, T.DoubleType)
+    return df.select(*[F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, floating) else F.col(f.name) for f in df.schema.fields])
+
+
 def key_check(df: DataFrame, table: str, key: str) -> DataFrame:
     """Repeated non-NULL keys with their counts, plus one NULL row with the count of NULL keys."""
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))

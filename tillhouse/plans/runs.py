@@ -46,6 +46,38 @@ QUARANTINE_TABLES = ["customers", "products"]
 GOLD_TABLES = ["dim_products", "dim_customers", "dim_exchangerates", "dim_stores", "fact_sales"]
 
 
+def layer_tables() -> dict[str, dict[str, str]]:
+    """Every bronze, silver and quarantine table with its schema, for creating an empty warehouse."""
+    from tillhouse.schemas import CATEGORY_DDL, CURRENCY_DDL, CUSTOMER_DDL, SUBCATEGORY_DDL
+    stamp = ", dwh_create_date timestamp_ntz"
+    sales = ("order_number bigint, line_item int, order_date date, delivery_date date, customer_key bigint, "
+             "store_key bigint, product_key bigint, quantity int, currency_code string, row_key string")
+    products_text = ("product_key bigint, product_name string, brand string, color string, unit_cost_usd string, "
+                     "unit_price_usd string, subcategory_key bigint, category_key bigint")
+    products = ("product_key bigint, product_name string, brand string, color string, "
+                "unit_cost_usd decimal(10,2), unit_price_usd decimal(10,2), subcategory_key bigint, "
+                "category_key bigint")
+    stores = "store_key bigint, country string, state string, square_meters int, open_date date"
+    rates = "rate_date date, currency string, exchange decimal(10,4)"
+    quarantine = ("quarantine_id bigint, {key} bigint, field_name string, field_value string, "
+                  "error_reason string, load_date timestamp_ntz")
+    bronze = {
+        "erp_subcategory": SUBCATEGORY_DDL, "erp_category": CATEGORY_DDL, "erp_products": products_text,
+        "pos_stores": stores, "fin_exchange_rates": rates,
+        "pos_sales": sales + ", extract_file string, landed_at timestamp_ntz",
+        "crm_customers": CUSTOMER_DDL, "fin_currency_data": CURRENCY_DDL,
+    }
+    silver = {
+        "crm_customers": CUSTOMER_DDL + stamp, "pos_sales": sales + stamp, "pos_stores": stores + stamp,
+        "fin_exchange_rates": rates + stamp, "fin_currency_data": CURRENCY_DDL + stamp,
+        "erp_products": products + stamp, "erp_subcategory": SUBCATEGORY_DDL + stamp,
+        "erp_category": CATEGORY_DDL + stamp,
+    }
+    return {"bronze": bronze, "silver": silver,
+            "quarantine": {"customers": quarantine.format(key="customer_key"),
+                           "products": quarantine.format(key="product_key")}}
+
+
 class StepFailed(RuntimeError):
     """A run step failed; the failure is in the run log."""
 

@@ -93,3 +93,19 @@ def load_csv_by_position(spark: SparkSession, path: str, fields: list[Field], *,
     if n_rejected > max_errors:
         raise TooManyRejectedRows(f"{n_rejected} rows rejected from {path}; at most {max_errors} allowed")
     return CsvLoad(accepted, rejected, n_rejected)
+
+
+def load_csv_by_header(spark: SparkSession, path: str, mapping: dict[str, Field]) -> DataFrame:
+    """Read a CSV whose columns are found by header name; ``mapping`` maps header text to a target field.
+
+    Every field is read as text and converted with ``try_cast``; a header the
+    file lacks gives a NULL column, and the file's column order does not matter.
+    """
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("nullValue", "")
+           .option("enforceSchema", "false").csv(path))
+    present = set(raw.columns)
+    cols = []
+    for header, f in mapping.items():
+        text = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
+        cols.append((text if f.dtype == "string" else text.try_cast(f.dtype)).alias(f.name))
+    return raw.select(*cols)
