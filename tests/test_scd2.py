@@ -94,3 +94,15 @@ def test_snapshot_as_of(spark):
     snap = {r["customer_key"]: r["city"] for r in customers_as_of(h, dt.date(2018, 12, 31)).collect()}
     # key 1 changed to B in 2017 and back to A in 2019; key 2 is new in 2018; key 3 never changed
     assert snap == {1: "B", 2: "B", 3: "A"}
+
+
+def test_history_on_landed_tables_equals_row_by_row(spark, smallest):
+    from tillhouse.plans.bronze import customer_scd2_load_query, customer_scd2_skip_unchanged_query
+    base = [tuple(r) for r in spark.read.parquet(f"{smallest}/crm_customers.parquet").select(*CUSTOMER_COLUMNS)
+            .collect()]
+    changes = [tuple(r) for r in spark.read.parquet(f"{smallest}/crm_customer_changes.parquet").select(
+        "change_file", "line_number", "landed_at", "customer_key", "gender", "name", "city", "state_code", "state",
+        "zip_code", "country", "continent", "birthday").collect()]
+    for skip, query in ((False, customer_scd2_load_query), (True, customer_scd2_skip_unchanged_query)):
+        got = sorted((tuple(r) for r in query(spark, smallest).select(*CUSTOMER_COLUMNS).collect()), key=repr)
+        assert got == row_by_row(base, changes, skip_unchanged=skip)

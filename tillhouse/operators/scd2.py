@@ -68,6 +68,10 @@ def applied_changes(base: DataFrame, changes: DataFrame, *, key: str, compare_co
     the base; after it, the only active version is the last applied line. So a
     line is skipped when it is in a leading run of lines equal to some active base
     version, or, after that run, when it equals the key's previous line.
+
+    The previous line and the count of earlier lines outside the base are found
+    within each (key, file) pair, plus a per-pair summary carried over the key's
+    files, so no window ever holds all lines of one key.
     """
     active_base = base.filter(F.col(active_col) == 1).select(key, *compare_cols).distinct() \
         .withColumn("_in_base", F.lit(True))
@@ -75,14 +79,32 @@ def applied_changes(base: DataFrame, changes: DataFrame, *, key: str, compare_co
                   [changes[c].eqNullSafe(active_base[c]) for c in [key] + compare_cols])
     flagged = changes.join(active_base, cond, "left").select(
         *[changes[c] for c in changes.columns], F.coalesce(active_base["_in_base"], F.lit(False)).alias("_in_base"))
-    feed = Window.partitionBy(key).orderBy(landed_col, file_col, line_col)
-    before = feed.rowsBetween(Window.unboundedPreceding, -1)
-    same_as_previous = reduce(lambda a, b: a & b,
-                              [F.col(c).eqNullSafe(F.lag(c).over(feed)) for c in compare_cols])
-    not_in_base_before = F.coalesce(F.sum(F.when(~F.col("_in_base"), 1).otherwise(0)).over(before), F.lit(0))
-    in_leading_run = (not_in_base_before == 0) & F.col("_in_base")
-    skipped = in_leading_run | ((not_in_base_before > 0) & same_as_previous)
-    return flagged.withColumn("_skipped", F.coalesce(skipped, F.lit(False))).drop("_in_base")
+    outside = F.when(~F.col("_in_base"), 1).otherwise(0)
+    values = F.struct(*[F.col(c) for c in compare_cols])
+
+    in_file = Window.partitionBy(key, file_col).orderBy(line_col)
+    lines = flagged.select(
+        "*", F.lag(values).over(in_file).alias("_prev_in_file"),
+        F.coalesce(F.sum(outside).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_outside_before_in_file"))
+
+    pairs = flagged.groupBy(key, file_col).agg(
+        F.min(landed_col).alias("_landed"), F.max_by(values, F.col(line_col)).alias("_last_values"),
+        F.sum(outside).alias("_outside"))
+    over_files = Window.partitionBy(key).orderBy("_landed", file_col)
+    pairs = pairs.select(
+        key, file_col, F.lag("_last_values").over(over_files).alias("_prev_file_last"),
+        F.coalesce(F.sum("_outside").over(over_files.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_outside_before_file"))
+
+    joined = lines.join(pairs, [key, file_col], "inner")
+    previous = F.coalesce(F.col("_prev_in_file"), F.col("_prev_file_last"))
+    same_as_previous = previous.isNotNull() & reduce(
+        lambda a, b: a & b, [F.col(c).eqNullSafe(previous.getField(c)) for c in compare_cols])
+    outside_before = F.col("_outside_before_file") + F.col("_outside_before_in_file")
+    in_leading_run = (outside_before == 0) & F.col("_in_base")
+    skipped = in_leading_run | ((outside_before > 0) & same_as_previous)
+    return joined.select(*[F.col(c) for c in changes.columns], F.coalesce(skipped, F.lit(False)).alias("_skipped"))
 
 
 def valid_on(history: DataFrame, day, start_col: str = "start_date", end_col: str = "end_date"):
