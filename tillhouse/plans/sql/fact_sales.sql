@@ -1,2 +1,2 @@
--- with: fact_reference
-SELECT * EXCLUDE (sale_product_key, sale_customer_key) FROM fact_reference
+-- with: fact_all_versions
+SELECT * EXCLUDE (sale_product_key, sale_customer_key) FROM fact_all_versions
