@@ -11,9 +11,9 @@
    no large bucket sits in one task. Similarity is estimated with a correction for
    chance collisions of the short registers; only pairs for which the threshold stays
    within reach go on. The first round takes a maximum spanning forest of each bucket.
-   Where its confirmed links leave a bucket in several components, a second round takes
-   every remaining pair between them, so no pair of a bucket is passed over.
-4. Pairs are confirmed on the full shingle sets of the whole texts.
+   Where its confirmed links leave a bucket in several components, a second round tests
+   every plausible pair between them, so no pair of a bucket is passed over.
+4. All links are confirmed on the full shingle sets of the whole texts.
 5. Connected components over the confirmed links give the groups.
 
 With 48 bands of 5 registers, a pair at exactly 0.75 shares no band in about 2 of a
@@ -153,49 +153,59 @@ def _tree(block: pd.DataFrame) -> pd.DataFrame:
     return _pairs([max(x) for x in found], [min(x) for x in found])
 
 
+def _linked(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted sets of shingle hashes reach the threshold."""
+    union = len(np.union1d(one, other))
+    return 100 * (len(one) + len(other) - union) >= PERCENT * union
+
+
 def _between_groups(block: pd.DataFrame) -> pd.DataFrame:
-    """All plausible pairs of members in different components, each in the first band that its members share."""
+    """Links between members in different components, each tested in the first band that its members share."""
     registers, ids, n = _registers(block["sketch"]), block["rep"].to_numpy(), block["n"].to_numpy(float)
     group, bands, band = block["component"].to_numpy(), np.stack(block["bands"]), block["band"].iloc[0]
-    a, b = [], []
+    sets = [np.frombuffer(x, dtype=np.uint64) for x in block["shingles"]]
+    found = []
     for i in range(len(ids)):
         other = np.flatnonzero((group != group[i]) & (ids < ids[i]))
         other = other[similarity(registers[other], registers[i], n[other], n[i]) > 0]
         shared = bands[other] == bands[i]
         other = other[bands[i][shared.argmax(axis=1)] == band]
-        a.append(np.full(len(other), ids[i]))
-        b.append(ids[other])
-    return _pairs(np.concatenate(a), np.concatenate(b))
+        found += [(ids[i], ids[j]) for j in other if _linked(sets[i], sets[j])]
+    return _pairs([x[0] for x in found], [x[1] for x in found])
+
+
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shingles = shingle_hashes(*word_hashes(*text_bytes(batch.column(1))), WIDTH)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([np.unique(x).tobytes() for x in shingles], pa.binary())], names=["rep", "shingles"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets reach the threshold. The text of ``b`` comes before those compared with it."""
+    """Pairs whose full sets reach the threshold. The set of ``b`` comes before those compared with it."""
     centre, centre_sets = None, []
     for batch in batches:
         part, b, a, compared = (batch.column(i).to_pylist() for i in range(4))
         found = []
-        shingles = shingle_hashes(*word_hashes(*text_bytes(batch.column(4))), WIDTH)
-        for key, other, is_compared, own in zip(zip(b, part), a, compared, map(np.unique, shingles)):
-            if not is_compared:
+        for key, other, is_compared, own in zip(zip(b, part), a, compared, batch.column(4)):
+            own = np.frombuffer(own.as_buffer(), dtype=np.uint64)
+            if is_compared:
+                if any(_linked(own, one) for one in centre_sets):
+                    found.append((other, key[0]))
+            else:
                 centre_sets = [*centre_sets, own] if centre == key else [own]
                 centre = key
-                continue
-            for one in centre_sets:
-                common = len(own) + len(one) - len(np.union1d(own, one))
-                if 100 * common >= PERCENT * (len(own) + len(one) - common):
-                    found.append((other, key[0]))
-                    break
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole texts reach the threshold on their full sets."""
+def _confirmed(full: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that reach the threshold on the full sets in ``full``."""
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / STAR).alias("parts"))
     pairs = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
     wanted = pairs.select("part", "b", "a", F.lit(True).alias("compared")).unionByName(
         pairs.select("part", "b", F.col("b").alias("a"), F.lit(False).alias("compared")).distinct())
-    texts = wanted.join(docs.select(F.col("doc_id").alias("a"), "text"), "a")
-    return texts.select("part", "b", "a", "compared", "text").repartition("b", "part").sortWithinPartitions(
+    return wanted.join(full.withColumnRenamed("rep", "a"), "a").select(
+        "part", "b", "a", "compared", "shingles").repartition("b", "part").sortWithinPartitions(
         "b", "part", "compared").mapInArrow(_confirm, "a long, b long")
 
 
@@ -225,15 +235,19 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     trees = _in_blocks(crowded).join(sketches.drop("bands"), "rep").groupBy("band", "i", "j").applyInPandas(
         _tree, "a long, b long")
     tested = keep(twos.unionByName(trees).filter("a > b").distinct(), "pairs")
-    links = keep(_confirmed(docs, tested), "confirmed")
+
+    # The ids grow with the corpus, so they are never broadcast: the texts are joined by a shuffle, once.
+    compared = tested.select(F.col("a").alias("doc_id")).union(tested.select("b")).union(crowded.select("rep")).distinct()
+    full = keep(docs.join(compared.hint("merge"), "doc_id").select("doc_id", "text").mapInArrow(
+        _set_batches, "rep long, shingles binary"), "full-sets")
+    links = keep(_confirmed(full, tested), "confirmed")
 
     reached = crowded.join(components(links).withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
     split = reached.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    rest = _in_blocks(reached.join(split.select("band"), "band")).join(sketches, "rep").groupBy(
+    rest = _in_blocks(reached.join(split.select("band"), "band")).join(sketches, "rep").join(full, "rep").groupBy(
         "band", "i", "j").applyInPandas(_between_groups, "a long, b long")
-    rest = keep(rest.distinct().join(tested, ["a", "b"], "left_anti"), "rest")
-    return links.unionByName(_confirmed(docs, rest))
+    return links.unionByName(keep(rest, "rest"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
