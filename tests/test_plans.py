@@ -20,10 +20,16 @@ def test_no_python_in_the_plan(spark, smallest, query):
         assert node not in plan
 
 
-def test_point_in_time_fact_does_not_shuffle_the_sales(spark, smallest):
-    plan = physical_plan(gold.fact_sales_point_in_time_query(spark, smallest))
-    assert "Exchange hashpartitioning" not in plan
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+def test_reports_join_only_what_they_read(spark, smallest):
+    plan = physical_plan(reports.product_performance_query(spark, smallest))
+    for unread in ("customer_startdate", "exchange_value"):
+        assert unread not in plan
+
+
+def test_no_report_writes_a_copy_of_the_sales(spark, smallest):
+    before = {t.name for t in spark.catalog.listTables()}
+    reports.customer_behavior_query(spark, smallest)
+    assert {t.name for t in spark.catalog.listTables()} == before
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, smallest):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # After '$' and ',' are removed and the text is trimmed, a money value is an
 # optional minus sign, one to eight integer digits and an optional fraction.
-MONEY_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]+)?$"
+MONEY_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]+)?\z"
 
 
 def _cleaned(col: Column | str) -> Column:
@@ -16,8 +16,8 @@ def _cleaned(col: Column | str) -> Column:
 
 
 def money_text_is_valid(col: Column | str) -> Column:
-    """True when the text parses as money; NULL text gives false."""
-    return F.coalesce(_cleaned(col).rlike(MONEY_PATTERN), F.lit(False))
+    """True when the text parses to a value; NULL text gives false."""
+    return parse_money(col).isNotNull()
 
 
 def parse_money(col: Column | str, precision: int = 10, scale: int = 2) -> Column:

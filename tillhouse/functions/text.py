@@ -20,13 +20,13 @@ def accent_table() -> tuple[str, str]:
     The table is derived from the Unicode database, not written out by hand.
     """
     src, dst = [], []
-    for code in range(0x80, min(sys.maxunicode, 0xFFFF) + 1):
+    for code in range(0x80, sys.maxunicode + 1):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFD", ch)
         if len(decomposed) < 2:
             continue
         base, marks = decomposed[0], decomposed[1:]
-        if unicodedata.category(base).startswith("L") and all(unicodedata.combining(m) for m in marks):
+        if unicodedata.category(base).startswith("L") and all(unicodedata.category(m).startswith("M") for m in marks):
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)

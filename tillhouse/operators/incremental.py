@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, checkpointed
+from tillhouse.operators.joins import checkpointed
 
 
 @dataclass
@@ -69,7 +69,7 @@ def high_water_mark_plan(lines: DataFrame, *, file_col: str, landed_col: str, ke
         ((F.row_number().over(in_order) == 1) & F.lit(prior_rows == 0)).alias("_into_empty"),
         frozen.alias("_frozen"))
     files = checkpointed(files)
-    marked = keyed.join(broadcast_if_small(files), "_file", "inner")
+    marked = keyed.join(files, "_file", "inner")
     key = F.col(key_col)
     keep = F.col("_into_empty") | (~F.col("_frozen") & key.isNotNull() & (key > F.col("_mark")))
     flagged = marked.withColumn("_appended", F.coalesce(keep, F.lit(False))).drop("_into_empty", "_landed", "_frozen")

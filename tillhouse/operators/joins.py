@@ -1,40 +1,8 @@
-"""Join helpers."""
+"""Materialising intermediate results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have for an explicit broadcast hint.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond ``max_rows`` leave it to a shuffle join.
-
-    Call it on materialised (checkpointed or cached) frames, so the count does not
-    recompute the side. Adaptive execution may still broadcast smaller sides itself.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def bucketed_copy(df: DataFrame, columns: list[str], buckets: int, label: str) -> DataFrame:
-    """Materialise ``df`` as a table bucketed on ``columns`` in the shared folder and read it back.
-
-    Unlike a checkpoint, a bucketed scan reports its hash partitioning, so later
-    aggregates and joins on ``columns`` (with the same bucket count) need no
-    shuffle of this side. Rows are hash-partitioned first, so each task writes
-    exactly one file per bucket.
-    """
-    import uuid
-
-    from tillhouse.session import run_dir
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    table = f"tillhouse_{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    (df.repartition(buckets, *columns).write.format("parquet").bucketBy(buckets, *columns)
-     .option("path", path).saveAsTable(table))
-    return spark.table(table)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -37,13 +37,14 @@ def stamp(as_of: dt.date) -> Column:
     return midnight(as_of)
 
 
-def new_findings(existing: DataFrame | None, found: DataFrame, key: str = "business_key") -> DataFrame:
-    """Findings not recorded yet: distinct within the run and absent from ``existing``.
+def new_findings(existing: DataFrame | None, found: DataFrame, key: str = "business_key",
+                 repeats: bool = False) -> DataFrame:
+    """Findings absent from ``existing``; distinct within the run unless ``repeats`` are kept.
 
     Two findings are the same when key, field, value and reason are equal, NULL equal to NULL.
     """
     cols = [key] + FINDING_COLUMNS
-    fresh = found.select(*cols).dropDuplicates(cols)
+    fresh = found.select(*cols) if repeats else found.select(*cols).dropDuplicates(cols)
     if existing is None:
         return fresh
     old = existing.select(*[F.col(c).alias(f"_old_{c}") for c in cols])
@@ -55,12 +56,12 @@ def new_findings(existing: DataFrame | None, found: DataFrame, key: str = "busin
 
 
 def append_findings(existing: DataFrame | None, found: DataFrame, as_of: dt.date,
-                    key: str = "business_key") -> DataFrame:
+                    key: str = "business_key", repeats: bool = False) -> DataFrame:
     """Rows to append: new findings with ids continuing after the table's largest id and the load date."""
     start = 1
     if existing is not None:
         top = existing.agg(F.max("quarantine_id")).first()[0]
         start = (top or 0) + 1
-    fresh = new_findings(existing, found, key)
+    fresh = new_findings(existing, found, key, repeats)
     numbered = number_findings(fresh, start=start)
     return numbered.withColumn("load_date", stamp(as_of))

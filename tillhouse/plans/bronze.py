@@ -19,7 +19,7 @@ from tillhouse.functions.dates import parse_birthday_text, parse_month_day_year
 from tillhouse.functions.keys import padded_row_key
 from tillhouse.operators.dedup import first_per_group
 from tillhouse.operators.incremental import AppendPlan, first_seen_plan, high_water_mark_plan
-from tillhouse.operators.joins import broadcast_if_small, checkpointed
+from tillhouse.operators.joins import checkpointed
 from tillhouse.operators.ordering import By
 from tillhouse.operators.scd2 import applied_changes, scd2_apply, valid_on
 from tillhouse.schemas import (
@@ -71,18 +71,27 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
 
     The load log ``audit.sales_load_log`` holds one row per loaded file (its
     mark, lines and largest appended key), so the state in front of a load comes
-    from that small table, never from a scan of the sales. The lines of one load
-    go to a folder named after the set of files it loads, and the log is written
-    after them: a load interrupted between the two writes is redone into the same
-    folder, so no line is appended twice.
+    from that small table, never from a scan of the sales. The log is written after
+    the lines, under the same load name. Lines of a load that broke off between the two
+    writes are taken out before the next load, whatever files have landed since, so no
+    line is appended twice.
     """
+    if warehouse.exists("bronze", "pos_sales"):
+        logged = warehouse.versions("audit", "sales_load_log")
+        appended = warehouse.versions("bronze", "pos_sales")
+        complete = [v for v in appended if v in logged or not v.startswith("load-")]
+        if not complete:  # an empty table keeps its schema through an empty append
+            empty = warehouse.spark.createDataFrame([], warehouse.read("bronze", "pos_sales").schema)
+            warehouse.overwrite("bronze", "pos_sales", empty)
+        elif complete != appended:
+            warehouse.retain("bronze", "pos_sales", complete)
     prior_mark, prior_rows = None, 0
     pending = extract
     if warehouse.exists("audit", "sales_load_log"):
         log = warehouse.read("audit", "sales_load_log")
         state = log.agg(F.max("max_key").alias("m"), F.sum("rows_appended").alias("n")).first()
         prior_mark, prior_rows = state["m"], int(state["n"] or 0)
-        pending = extract.join(broadcast_if_small(log.select(F.col("extract_file"))), "extract_file", "left_anti")
+        pending = extract.join(log.select(F.col("extract_file")), "extract_file", "left_anti")
     plan = plan_sales_append(pending, prior_mark, prior_rows)
     files = sorted(r[0] for r in plan.files.select("_file").collect())
     if not files:

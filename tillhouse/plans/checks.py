@@ -20,9 +20,9 @@ from tillhouse.plans.silver import BronzeInputs
 from tillhouse.sources.landed import LANDED_TABLES, Landed
 
 # Characters allowed in names and places: plain ASCII letters, digits and space.
-PLAIN_TEXT = "^[A-Za-z0-9 ]*$"
+PLAIN_TEXT = r"^[A-Za-z0-9 ]*\z"
 # Characters that may appear in money text.
-MONEY_CHARACTERS = "^[0-9.,$()\\- ]*$"
+MONEY_CHARACTERS = r"^[0-9.,$()\- ]*\z"
 
 
 def categorical_value_profile_query(spark: SparkSession, source_dir: str) -> DataFrame:

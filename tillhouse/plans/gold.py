@@ -2,17 +2,16 @@
 
 Dimensions carry surrogate keys numbered 1..N in a fixed, total order, so a
 rebuild over the same silver data gives the same keys. Each dimension is
-materialised once (numbering checkpoints it), then joined to the sales. Sides
-that are counted small are broadcast; larger ones fall back to shuffle joins.
+materialised once (numbering checkpoints it), then joined to the sales. Adaptive
+execution picks each join by the measured size of its sides and splits common keys.
 
 Two facts are built:
 
 * :func:`fact_sales` joins every matching dimension row, as the established
   views do, so a customer with several versions repeats their sales.
 * :func:`fact_sales_point_in_time` yields exactly one row per sale, choosing
-  the customer version valid on the order date. Customer versions are resolved
-  once per distinct (customer, order date) pair, which is far smaller than the
-  sales and spreads a busy customer over many join keys.
+  the customer version valid on the order date. Versions are first turned into
+  spans of dates that never overlap, so the sales need one join and no copy.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import norm_code, norm_text
-from tillhouse.operators.joins import broadcast_if_small, bucketed_copy, checkpointed
+from tillhouse.operators.joins import checkpointed
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ordering import By, asc
 from tillhouse.plans import silver as S
@@ -109,7 +108,7 @@ def dim_exchangerates(rates: DataFrame, currencies: DataFrame) -> DataFrame:
     """Daily rates with currency name, symbol and country (matched ignoring case and trailing spaces)."""
     cur = currencies.select(norm_code("iso_code").alias("_iso"), "currency_name", "currency_symbol",
                             F.col("country").alias("exchange_country"))
-    joined = rates.join(broadcast_if_small(checkpointed(cur)), norm_code("currency") == F.col("_iso"), "left")
+    joined = rates.join(checkpointed(cur), norm_code("currency") == F.col("_iso"), "left")
     rows = joined.select(F.col("rate_date").alias("exchange_date"), F.col("currency").alias("exchange_currency"),
                          F.col("exchange").alias("exchange_value"), "currency_name", "currency_symbol",
                          "exchange_country")
@@ -172,15 +171,7 @@ class StarSchema:
     # silver -----------------------------------------------------------------
     @cached_property
     def silver_sales(self) -> DataFrame:
-        """Silver sales, materialised once as a table bucketed on (customer, order date).
-
-        The point-in-time customer lookup groups and joins on exactly these
-        columns, so with the bucketed layout neither step shuffles the sales;
-        the order date spreads a busy customer over many buckets.
-        """
-        sales = S.silver_copy(self.bronze.sales, S.BRONZE_SALES_COLUMNS, self.as_of)
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return bucketed_copy(sales, ["customer_key", "order_date"], n, "silver-sales")
+        return S.silver_copy(self.bronze.sales, S.BRONZE_SALES_COLUMNS, self.as_of)
 
     @cached_property
     def silver_customers(self) -> DataFrame:
@@ -235,15 +226,15 @@ class StarSchema:
         ``_sale_product_key`` and ``_sale_customer_key``, for tracing misses.
         """
         sales = self.silver_sales
-        prod = broadcast_if_small(self.dim_products.select(
+        prod = self.dim_products.select(
             F.col("product_key").alias("_p_key"), "product_surrogate_key", "unit_cost_usd", "unit_price_usd",
-            "gross_margin"))
-        cust = broadcast_if_small(self.dim_customers.select(
-            F.col("customer_key").alias("_c_key"), "customer_surrogate_key"))
-        store = broadcast_if_small(self.dim_stores.select(F.col("store_key").alias("_s_key"), "store_surrogate_key"))
-        rate = broadcast_if_small(self.dim_exchangerates.select(
+            "gross_margin")
+        cust = self.dim_customers.select(
+            F.col("customer_key").alias("_c_key"), "customer_surrogate_key")
+        store = self.dim_stores.select(F.col("store_key").alias("_s_key"), "store_surrogate_key")
+        rate = self.dim_exchangerates.select(
             norm_code("exchange_currency").alias("_r_cur"), F.col("exchange_date").alias("_r_date"),
-            "exchange_surrogate_key", "exchange_value", "currency_name"))
+            "exchange_surrogate_key", "exchange_value", "currency_name")
         joined = (sales
                   .join(prod, sales["product_key"] == F.col("_p_key"), "left")
                   .join(cust, sales["customer_key"] == F.col("_c_key"), "left")
@@ -274,45 +265,67 @@ class StarSchema:
         ).agg(F.min(F.struct(*attrs)).alias("_r"))
         return picked.select("_r_cur", "_r_date", *[F.col(f"_r.{a}").alias(a) for a in attrs])
 
-    def _customer_pick(self, sales: DataFrame) -> DataFrame:
-        """Per (customer, order date) pair of the sales, the version valid on that date.
+    def _customer_intervals(self) -> DataFrame:
+        """Per customer, spans of dates with the version that counts on them; spans never overlap.
 
-        The valid version with the greatest start date (smallest surrogate key on
-        ties); when none is valid and the date precedes every start of the key,
-        the earliest version; otherwise none.
+        On each date that is the valid version with the greatest start date (smallest
+        surrogate key on ties). Dates before every start of the key take its earliest
+        version; other dates without a valid version have no span. Work is on the
+        dimension alone, so the sales need a single join.
         """
-        pairs = sales.filter(F.col("customer_key").isNotNull()).select(
-            F.col("customer_key").alias("_c_key"), F.col("order_date").alias("_c_date")).distinct()
-        dims = self.dim_customers.select(
-            F.col("customer_key").alias("_c_key"), "customer_surrogate_key", "customer_startdate",
-            "customer_enddate", "customer_country", "customer_continent", "customer_name")
-        cand = pairs.join(dims, "_c_key", "inner")
-        d = F.col("_c_date")
-        valid = (F.col("customer_startdate") <= d) & (F.col("customer_enddate").isNull() | (d < F.col("customer_enddate")))
         attrs = ["customer_surrogate_key", "customer_country", "customer_continent", "customer_name"]
-        agg = cand.groupBy("_c_key", "_c_date").agg(
-            F.max(F.when(valid, F.struct(F.col("customer_startdate"), (-F.col("customer_surrogate_key")).alias("_neg"),
-                                         *attrs))).alias("_valid"),
-            F.min(F.struct("customer_startdate", *attrs)).alias("_earliest"))
-        def chosen(a: str) -> Column:
-            return F.when(F.col("_valid").isNotNull(), F.col("_valid").getField(a)).when(
-                d < F.col("_earliest.customer_startdate"), F.col("_earliest").getField(a))
-        return agg.select("_c_key", "_c_date", *[chosen(a).alias(a) for a in attrs])
+        dims = self.dim_customers.select(
+            F.col("customer_key").alias("_c_key"), "customer_startdate", "customer_enddate", *attrs)
+        cuts = dims.select("_c_key", F.explode(F.array("customer_startdate", "customer_enddate")).alias("_from")) \
+            .filter("_from is not null").distinct()
+        valid = (F.col("customer_startdate") <= F.col("_from")) & (
+            F.col("customer_enddate").isNull() | (F.col("_from") < F.col("customer_enddate")))
+        chosen = F.max(F.when(valid, F.struct("customer_startdate", (-F.col("customer_surrogate_key")).alias("_neg"), *attrs)))
+        spans = cuts.join(dims, "_c_key").groupBy("_c_key", "_from").agg(chosen.alias("_v")).withColumn(
+            "_to", F.lead("_from").over(Window.partitionBy("_c_key").orderBy("_from")))
+        earliest = dims.groupBy("_c_key").agg(F.min(F.struct("customer_startdate", *attrs)).alias("_v"))
+        fields = [F.col(f"_v.{a}").alias(a) for a in attrs]
+        return spans.filter("_v is not null").select("_c_key", "_from", "_to", *fields).unionByName(
+            earliest.filter("_v.customer_startdate is not null").select(
+                "_c_key", F.lit(None).cast("date").alias("_from"), F.col("_v.customer_startdate").alias("_to"), *fields))
+
+    def _with_customers(self, sales: DataFrame) -> DataFrame:
+        """Sales with the customer version of their order date.
+
+        Sales without a customer are spread over many keys that match nothing, so they do
+        not meet in one task.
+        """
+        spread = F.when(F.col("customer_key").isNull(), 1 + F.pmod(F.xxhash64("row_key"), F.lit(4096))).otherwise(0)
+        d = F.col("order_date")
+        spans = self._customer_intervals().withColumn("_c_spread", F.lit(0).cast("bigint"))
+        return sales.withColumn("_spread", spread.cast("bigint")).join(
+            spans, (F.coalesce("customer_key", F.lit(0)) == F.col("_c_key")) & (F.col("_spread") == F.col("_c_spread"))
+            & d.isNotNull() & (F.col("_from").isNull() | (F.col("_from") <= d)) & (F.col("_to").isNull() | (d < F.col("_to"))),
+            "left")
 
     @cached_property
     def fact_wide(self) -> DataFrame:
         """One row per sale with the fact columns and the dimension attributes reports use."""
-        sales = self.silver_sales
-        prod = broadcast_if_small(checkpointed(self._product_pick()))
-        store = broadcast_if_small(self.dim_stores.select(
+        return self._wide(self._with_customers(self.silver_sales)).withColumn(
+            "customer_business_key", F.when(F.col("customer_key").isNotNull(), F.col("_sale_customer_key"))).drop(
+            "_sale_customer_key")
+
+    @cached_property
+    def fact_without_customers(self) -> DataFrame:
+        """The same rows for reports that ask nothing about customers: the customer columns are NULL."""
+        missing = {"customer_surrogate_key": "bigint", "customer_name": "string", "customer_country": "string",
+                   "customer_continent": "string"}
+        return self._wide(self.silver_sales.select("*", *[F.lit(None).cast(t).alias(c) for c, t in missing.items()])) \
+            .drop("_sale_customer_key")
+
+    def _wide(self, sales: DataFrame) -> DataFrame:
+        """Join the product, store and rate of each sale. Catalyst leaves out joins whose columns nobody reads."""
+        prod, rate = self._product_pick(), self._rate_pick()
+        store = self.dim_stores.select(
             F.col("store_key").alias("_s_key"), "store_surrogate_key", "store_country",
-            F.col("square_meters").alias("store_square_meters")))
-        rate = broadcast_if_small(checkpointed(self._rate_pick()))
-        cust = self._customer_pick(sales)
+            F.col("square_meters").alias("store_square_meters"))
         joined = (sales
                   .join(prod, sales["product_key"] == F.col("_p_key"), "left")
-                  .join(cust, (sales["customer_key"] == F.col("_c_key")) & (sales["order_date"] == F.col("_c_date")),
-                        "left")
                   .join(store, sales["store_key"] == F.col("_s_key"), "left")
                   .join(rate, (norm_code(sales["currency_code"]) == F.col("_r_cur"))
                         & (sales["order_date"] == F.col("_r_date")), "left"))
@@ -324,8 +337,7 @@ class StarSchema:
             *usd, F.col("currency_name").alias("country_currency"), *local,
             # attributes of the chosen dimension rows, for reporting
             F.when(F.col("product_surrogate_key").isNotNull(), sales["product_key"]).alias("product_business_key"),
-            "product_name", "category_name", "price_band", "is_seasonal",
-            F.when(F.col("customer_surrogate_key").isNotNull(), sales["customer_key"]).alias("customer_business_key"),
+            "product_name", "category_name", "price_band", "is_seasonal", sales["customer_key"].alias("_sale_customer_key"),
             "customer_name", "customer_country", "customer_continent",
             F.when(F.col("store_surrogate_key").isNotNull(), sales["store_key"]).alias("store_business_key"),
             "store_country", "store_square_meters", "exchange_currency", "exchange_value")

@@ -174,10 +174,10 @@ def fact_sales_asof_rate(model: StarSchema) -> DataFrame:
         "_cur", F.col("_d").alias("exchange_date_used"), F.col("_r.exchange_value").alias("exchange_value"),
         F.explode(F.sequence(F.col("_d"), F.coalesce(F.date_sub(F.col("_next"), 1),
                                                      F.greatest(last_day, F.col("_d"))))).alias("_day"))
-    from tillhouse.operators.joins import broadcast_if_small, checkpointed
-    filled = broadcast_if_small(checkpointed(filled))
+    from tillhouse.operators.joins import checkpointed
+    filled = checkpointed(filled)
     prod = model._product_pick().select("_p_key", "unit_price_usd")
-    joined = (sales.join(broadcast_if_small(checkpointed(prod)), sales["product_key"] == F.col("_p_key"), "left")
+    joined = (sales.join(checkpointed(prod), sales["product_key"] == F.col("_p_key"), "left")
               .join(filled, (norm_code(sales["currency_code"]) == F.col("_cur")) & (sales["order_date"] == F.col("_day")),
                     "left"))
     from tillhouse.plans.gold import local_amount
@@ -273,6 +273,10 @@ def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarSchema(spark, source_dir).fact_wide
 
 
+def _without_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return StarSchema(spark, source_dir).fact_without_customers
+
+
 def customer_behavior_query(spark, source_dir):
     """Per customer: orders, lines, units, spend, first and last order date."""
     return customer_behavior(_wide(spark, source_dir))
@@ -280,32 +284,32 @@ def customer_behavior_query(spark, source_dir):
 
 def product_performance_query(spark, source_dir):
     """Units, revenue, cost and margin by category and price band."""
-    return product_performance(_wide(spark, source_dir))
+    return product_performance(_without_customers(spark, source_dir))
 
 
 def sales_trends_query(spark, source_dir):
     """Monthly revenue by store country with the month-on-month change."""
-    return sales_trends(_wide(spark, source_dir))
+    return sales_trends(_without_customers(spark, source_dir))
 
 
 def net_returns_query(spark, source_dir):
     """Revenue, cost and profit per year and store."""
-    return net_returns(_wide(spark, source_dir))
+    return net_returns(_without_customers(spark, source_dir))
 
 
 def daily_sales_by_currency_query(spark, source_dir):
     """Daily sales per settlement currency in dollars and local currency."""
-    return daily_sales_by_currency(_wide(spark, source_dir))
+    return daily_sales_by_currency(_without_customers(spark, source_dir))
 
 
 def store_monthly_ranking_query(spark, source_dir):
     """Top three stores by monthly revenue within each country."""
-    return store_monthly_ranking(_wide(spark, source_dir))
+    return store_monthly_ranking(_without_customers(spark, source_dir))
 
 
 def top_products_by_margin_query(spark, source_dir):
     """Top five products by total gross margin in each category."""
-    return top_products_by_margin(_wide(spark, source_dir))
+    return top_products_by_margin(_without_customers(spark, source_dir))
 
 
 def customer_cohort_retention_query(spark, source_dir):
@@ -320,12 +324,12 @@ def customer_geography_sales_query(spark, source_dir):
 
 def category_seasonality_query(spark, source_dir):
     """Each category's units across the months of the year."""
-    return category_seasonality(_wide(spark, source_dir))
+    return category_seasonality(_without_customers(spark, source_dir))
 
 
 def approx_order_value_quantiles_query(spark, source_dir):
     """Approximate median and 90th percentile order value per store country."""
-    return approx_order_value_quantiles(_wide(spark, source_dir))
+    return approx_order_value_quantiles(_without_customers(spark, source_dir))
 
 
 def fact_sales_asof_rate_query(spark, source_dir):
@@ -361,7 +365,7 @@ def approx_distinct_customers_monthly_query(spark, source_dir):
 
 def store_area_productivity_query(spark, source_dir):
     """Yearly revenue per square metre of each physical store."""
-    return store_area_productivity(_wide(spark, source_dir))
+    return store_area_productivity(_without_customers(spark, source_dir))
 
 
 def currency_rate_gaps_query(spark, source_dir):

@@ -205,7 +205,7 @@ def run_silver(warehouse: Warehouse, log: RunLog, as_of: dt.date = S.DEFAULT_AS_
             existing = None
             if warehouse.exists("quarantine", table):
                 existing = warehouse.read("quarantine", table).withColumnRenamed(key, "business_key")
-            new_rows = append_findings(existing, finder(), as_of)
+            new_rows = append_findings(existing, finder(), as_of, repeats=True)
             n = new_rows.count()
             warehouse.append("quarantine", table, new_rows.select(
                 "quarantine_id", F.col("business_key").alias(key), *Q.FINDING_COLUMNS, "load_date"))
@@ -247,7 +247,12 @@ class StoredSilverStar(StarSchema):
 
 
 def run_gold(warehouse: Warehouse, log: RunLog, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
-    """Build the four dimensions and the fact together and publish them as gold tables and views."""
+    """Build the dimensions and both facts together and publish them as gold tables and views.
+
+    ``fact_sales`` repeats the sales of customers with several versions, as established
+    reports expect; ``fact_sales_point_in_time`` has one row per sale. The row counts
+    returned cover the four dimensions and ``fact_sales``.
+    """
     star = StoredSilverStar(warehouse, as_of)
     builds = {
         "dim_products": lambda: star.dim_products.select(*DIM_PRODUCT_COLUMNS),
@@ -255,12 +260,13 @@ def run_gold(warehouse: Warehouse, log: RunLog, as_of: dt.date = S.DEFAULT_AS_OF
         "dim_exchangerates": lambda: star.dim_exchangerates.select(*DIM_RATE_COLUMNS),
         "dim_stores": lambda: star.dim_stores.select(*DIM_STORE_COLUMNS),
         "fact_sales": star.fact_sales,
+        "fact_sales_point_in_time": star.fact_sales_point_in_time,
     }
     for table, build in builds.items():
         with log.step("gold", table):
             warehouse.overwrite("gold", table, build())
     with log.step("gold", "publish_views"):
-        for table in GOLD_TABLES:
+        for table in builds:
             warehouse.read("gold", table).createOrReplaceTempView(table)
     return row_counts({t: warehouse.read("gold", t) for t in GOLD_TABLES}, layer="gold")
 

@@ -8,5 +8,5 @@ SELECT 'silver' AS layer, t AS table_name, n AS row_count FROM (
     UNION ALL SELECT 'erp_products', (SELECT count(*) FROM silver_products)
     UNION ALL SELECT 'erp_subcategory', (SELECT count(*) FROM silver_subcategories)
     UNION ALL SELECT 'erp_category', (SELECT count(*) FROM silver_categories))
-UNION ALL SELECT 'quarantine', 'customers', (SELECT count(*) FROM (SELECT DISTINCT * FROM q_customers))
-UNION ALL SELECT 'quarantine', 'products', (SELECT count(*) FROM (SELECT DISTINCT * FROM q_products))
+UNION ALL SELECT 'quarantine', 'customers', (SELECT count(*) FROM q_customers)
+UNION ALL SELECT 'quarantine', 'products', (SELECT count(*) FROM q_products)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,15 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Quoted values may hold line breaks. Such files cannot be split, so large tables should come in many files.
+READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "", "emptyValue": "\u0001"}
+
+
+def _read_text(column: str) -> Column:
+    """A field as read: NULL where it is missing, empty text where it is an empty pair of quotes."""
+    text = F.col(column)
+    return F.when(text == READ_OPTIONS["emptyValue"], F.lit("")).otherwise(text)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -68,9 +77,10 @@ def load_csv_by_position(spark: SparkSession, path: str, fields: list[Field], *,
         enable_legacy_charsets(spark)
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(fields))]
                               + [T.StructField("_corrupt", T.StringType())])
-    raw = (spark.read.schema(raw_schema).options(**CSV_OPTIONS).option("encoding", encoding)
+    raw = (spark.read.schema(raw_schema).options(**READ_OPTIONS).option("encoding", encoding)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-           .option("nullValue", "").csv(path))
+           .csv(path))
+    raw = raw.select(*[_read_text(f"_c{i}").alias(f"_c{i}") for i in range(len(fields))], "_corrupt")
     problems = []
     typed = []
     for i, f in enumerate(fields):
@@ -101,11 +111,10 @@ def load_csv_by_header(spark: SparkSession, path: str, mapping: dict[str, Field]
     Every field is read as text and converted with ``try_cast``; a header the
     file lacks gives a NULL column, and the file's column order does not matter.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("nullValue", "")
-           .option("enforceSchema", "false").csv(path))
+    raw = (spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").csv(path))
     present = set(raw.columns)
     cols = []
     for header, f in mapping.items():
-        text = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
+        text = _read_text(f"`{header}`") if header in present else F.lit(None).cast("string")
         cols.append((text if f.dtype == "string" else text.try_cast(f.dtype)).alias(f.name))
     return raw.select(*cols)

@@ -32,10 +32,15 @@ def json_array_records(df: DataFrame, body_col: str, fields: list[tuple[str, str
     first, so a number in a text field keeps its decimal text and an integer
     written as ``11.0`` can still become 11; then each column is converted with
     ``try_cast`` (through a decimal for integers). A missing key or JSON null is NULL.
+    A NULL body has no records; one that does not parse as an array fails the query, so a
+    damaged file never replaces a good table with an empty one.
     """
     read_schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k, _, _ in fields]))
+    records = F.from_json(F.col(body_col), read_schema)
+    damaged = F.raise_error(F.concat(F.lit(f"{body_col} is not a JSON array: "), F.substring(body_col, 1, 80)))
     exploded = df.select(*[F.col(c) for c in (keep or [])],
-                         F.explode(F.from_json(F.col(body_col), read_schema)).alias("_rec"))
+                         F.explode(F.when(F.col(body_col).isNotNull() & records.isNull(), damaged).otherwise(records))
+                         .alias("_rec"))
     out = []
     for key, name, dtype in fields:
         raw = F.col("_rec").getField(key)
@@ -93,7 +98,7 @@ def html_table_rows(pages: DataFrame, html_col: str, css_class: str, headers: li
         "_cells", F.regexp_extract_all(F.col("_row"), F.lit(r"(?is)<td\b[^>]*>(.*?)</td>"), F.lit(1)))
     # Header rows inside the body have no <td> cells: they are not records.
     staged = staged.filter(F.size("_cells") > 0)
-    out = [cell_text(F.element_at(F.col("_cells"), F.array_position(F.col("_head"), F.lit(h)).cast("int")))
+    out = [cell_text(F.try_element_at(F.col("_cells"), F.nullif(F.array_position(F.col("_head"), F.lit(h)), F.lit(0)).cast("int")))
            .alias(name) for h, name in headers]
     return staged.select(*[F.col(c) for c in (keep or [])], "_row_pos",
                          (F.size("_cells") != F.size("_head")).alias("_ragged"), *out)
