@@ -117,8 +117,9 @@ def test_load_interrupted_before_its_log_is_redone_once(spark, tmp_path):
     rows = make_rows([(0, 5, 1, 1), (1, 9, 1, 2), (1, 3, 1, 1)])
     w = Warehouse(spark, str(tmp_path / "wh"))
     load_sales_extracts(w, spark.createDataFrame(rows, EXTRACT_DDL))
-    # simulate a crash after the lines were written but before the log was: drop the log pointer
-    log_pointer = tmp_path / "wh" / "audit" / "sales_load_log" / "_current.json"
-    log_pointer.unlink()
+    # as if the load had broken off after the lines were written but before the log was
+    for load in w.loads("audit", "sales_load_log"):
+        w.remove_load("audit", "sales_load_log", load)
+    assert w.count("audit", "sales_load_log") == 0
     load_sales_extracts(w, spark.createDataFrame(rows, EXTRACT_DDL))
     assert w.count("bronze", "pos_sales") == 2

@@ -66,8 +66,18 @@ def test_lines_of_a_load_without_its_log_are_not_doubled(spark, tmp_path):
     lines = [(f"sales_{f}.csv", day + dt.timedelta(days=f), 10 * f + i, 1, day.date(), None, 1, 1, 1, 1, "USD") for f in (1, 2) for i in (1, 2)]
     warehouse = Warehouse(spark, str(tmp_path))
     load_sales_extracts(warehouse, spark.createDataFrame(lines[:2], columns))
-    warehouse.retain("audit", "sales_load_log", [])  # as if the load had broken off before its log was written
-    warehouse.overwrite("audit", "sales_load_log", warehouse.spark.createDataFrame([], "extract_file string, landed_at timestamp_ntz, "
-                        "max_key string, rows_appended long"))
+    for load in warehouse.loads("audit", "sales_load_log"):  # as if the load had broken off before its log was written
+        warehouse.remove_load("audit", "sales_load_log", load)
     load_sales_extracts(warehouse, spark.createDataFrame(lines, columns))
     assert warehouse.read("bronze", "pos_sales").count() == 4
+    load_sales_extracts(warehouse, spark.createDataFrame(lines, columns))
+    assert warehouse.read("bronze", "pos_sales").count() == 4
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    warehouse = Warehouse(spark, f"file://{tmp_path}")
+    warehouse.overwrite("silver", "t", spark.range(3))
+    warehouse.overwrite("silver", "t", warehouse.read("silver", "t").filter("id > 0"))
+    warehouse.append("silver", "t", spark.range(1))
+    assert sorted(r["id"] for r in warehouse.read("silver", "t").collect()) == [0, 1, 2]
+    assert not warehouse.exists("silver", "other") and warehouse.count("silver", "other") == 0

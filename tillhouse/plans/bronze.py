@@ -76,15 +76,8 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     writes are taken out before the next load, whatever files have landed since, so no
     line is appended twice.
     """
-    if warehouse.exists("bronze", "pos_sales"):
-        logged = warehouse.versions("audit", "sales_load_log")
-        appended = warehouse.versions("bronze", "pos_sales")
-        complete = [v for v in appended if v in logged or not v.startswith("load-")]
-        if not complete:  # an empty table keeps its schema through an empty append
-            empty = warehouse.spark.createDataFrame([], warehouse.read("bronze", "pos_sales").schema)
-            warehouse.overwrite("bronze", "pos_sales", empty)
-        elif complete != appended:
-            warehouse.retain("bronze", "pos_sales", complete)
+    for load in warehouse.loads("bronze", "pos_sales") - warehouse.loads("audit", "sales_load_log"):
+        warehouse.remove_load("bronze", "pos_sales", load)
     prior_mark, prior_rows = None, 0
     pending = extract
     if warehouse.exists("audit", "sales_load_log"):
@@ -98,13 +91,13 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
         return plan.file_report().limit(0)
     load_id = "load-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     appended = plan.appended.select(*BRONZE_SALES_COLUMNS, "extract_file", "landed_at")
-    warehouse.append("bronze", "pos_sales", appended, version=load_id)
-    written = warehouse.read_version("bronze", "pos_sales", load_id) \
+    warehouse.append_load("bronze", "pos_sales", appended, load_id)
+    written = warehouse.read_load("bronze", "pos_sales", load_id) \
         .groupBy("extract_file").agg(F.max("row_key").alias("max_key"))
     report = (plan.file_report().withColumnRenamed("_file", "extract_file").withColumnRenamed("_landed", "landed_at")
               .withColumnRenamed("_mark", "mark").join(written, "extract_file", "left"))
     report = checkpointed(report)
-    warehouse.append("audit", "sales_load_log", report, version=load_id)
+    warehouse.append_load("audit", "sales_load_log", report, load_id)
     return report
 
 
