@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm.storage import read_table
-from tillhouse.llm.words import mix, text_bytes, word_hashes
+from tillhouse.llm.words import mix, small_batches, text_bytes, word_hashes
 
 SEED_WORDS = 5
 COVERAGE = 0.5
@@ -97,7 +97,7 @@ def _matches(place: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]
 def _tile_batches(items, coverage: float) -> Callable:
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench: Items = items.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words, rows = word_hashes(*text_bytes(batch.column(1)))
             runs = _running(words, SEED_WORDS)
             at = np.flatnonzero(bench.near[runs >> np.uint64(44)])

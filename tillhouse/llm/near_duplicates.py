@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from tillhouse.llm.graph import components
 from tillhouse.llm.storage import keep, read_table
-from tillhouse.llm.words import mix, shingle_hashes, text_bytes, word_hashes
+from tillhouse.llm.words import mix, shingle_hashes, small_batches, text_bytes, word_hashes
 
 WIDTH = 5
 PERCENT = 75
@@ -107,7 +107,7 @@ def similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         words, rows = word_hashes(*text_bytes(batch.column(1)))
         counts, sums, sketches, bands = [], [], [], []
         for shingles in shingle_hashes(words, rows, WIDTH):
@@ -175,7 +175,7 @@ def _between_groups(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         shingles = shingle_hashes(*word_hashes(*text_bytes(batch.column(1))), WIDTH)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([np.unique(x).tobytes() for x in shingles], pa.binary())], names=["rep", "shingles"])

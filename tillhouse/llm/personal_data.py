@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.spans import apart_from, digest, joined
 from tillhouse.llm.storage import read_table
+from tillhouse.llm.words import small_batches
 
 KINDS = ("email", "ip", "card", "phone", "id")
 TAGS = ("O", *(f"{place}-{kind}" for kind in KINDS for place in "BI"))
@@ -234,7 +235,7 @@ def _neighbour(text: str, at: int, step: int) -> str:
 def _scan_batches(model) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger: Tagger = model.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             texts = [text.as_py() or "" for text in batch.column(1)]
             places, seen = [], []
             for k, text in enumerate(texts):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillhouse.llm.storage import read_table
-from tillhouse.llm.words import text_bytes, word_hashes
+from tillhouse.llm.words import small_batches, text_bytes, word_hashes
 
 FEATURES = 1 << 18
 # Labelled documents the model is fitted on, at most: those with the smallest hashes of their ids.
@@ -47,7 +47,7 @@ def _indicators(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _training_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 2):
         found = [np.sort(x).astype(np.uint32).tobytes() for x in _indicators(batch.column(2))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                          names=["order", "label", "indicators"])
@@ -134,11 +134,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     return Scorer(offset, slope, scale.astype(np.float32), weights.astype(np.float32))
 
 
-def _score_batches(model) -> Callable:
+def _score_batches(model, text: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.value
-        for batch in batches:
-            scores = pa.array(np.asarray(scorer(batch.column(batch.num_columns - 1)), dtype=np.float64))
+        for batch in small_batches(batches, text):
+            scores = pa.array(np.asarray(scorer(batch.column(text)), dtype=np.float64))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
     return score
 
@@ -147,7 +147,7 @@ def score_quality(docs: DataFrame, scorer: Scorer, *carried: str) -> DataFrame:
     """The columns ``carried`` of ``docs`` with ``text`` and its ``score``, over whole texts; null counts as empty."""
     docs = docs.select(*carried, "text")
     schema = StructType([*docs.schema, StructField("score", DoubleType())])
-    return docs.mapInArrow(_score_batches(docs.sparkSession.sparkContext.broadcast(scorer)), schema)
+    return docs.mapInArrow(_score_batches(docs.sparkSession.sparkContext.broadcast(scorer), len(carried)), schema)
 
 
 def held_out(doc_id: str) -> Column:

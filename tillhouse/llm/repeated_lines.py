@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.llm.storage import keep, read_table
+from tillhouse.llm.words import small_batches
 
 SHORTEST = 20
 DOCUMENTS = 3
@@ -33,7 +34,7 @@ LINES = "line binary, doc_id long, version long, position int, n_lines int"
 
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line long enough to be compared."""
-    for batch in batches:
+    for batch in small_batches(batches, 2):
         rows: list[list] = [[] for _ in range(5)]
         for doc_id, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             lines = (text.as_py() or "").encode().split(b"\n")
@@ -123,7 +124,7 @@ def kept_line_bitmaps(docs: DataFrame) -> DataFrame:
 
 
 def _apply_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         counts, dropped, texts = [], [], []
         for text, bitmap in zip(batch.column(1), batch.column(2)):
             lines = (text.as_py() or "").split("\n")

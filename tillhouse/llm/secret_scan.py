@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm.spans import apart_from, digest, joined
 from tillhouse.llm.storage import read_table
+from tillhouse.llm.words import small_batches
 
 KINDS = ("assign", "access", "hex", "random")
 # Documents whose words are the sample of ordinary identifiers: those with the smallest hashes of their ids.
@@ -95,7 +96,7 @@ def random_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int]]:
 def _scan_batches(ratio) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ratio.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows: list[list] = [[] for _ in range(5)]
             for text in batch.column(1):
                 text = text.as_py() or ""

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # Bytes worked on at once: the temporary arrays then stay in the processor's cache.
 BLOCK_BYTES = 1 << 16
+# Texts that an operator turns into arrays at once.
+BATCH_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -48,6 +50,20 @@ _POWER = _powers(_ODD, 2 * BLOCK_BYTES)
 _INVERSE = _powers(_ODD_INVERSE, 2 * BLOCK_BYTES)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices whose texts (column ``text``) take about ``most_bytes``, without copying.
+
+    The arrays made from a batch are several times as large as its texts, so this bounds the
+    memory of a task. A single longer text is a slice of its own.
+    """
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(size) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offset where each row starts (one more than rows).
 
