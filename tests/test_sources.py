@@ -1,9 +1,10 @@
 import pytest
 
 from tillhouse.plans.bronze import (
-    PRODUCT_FIELDS, category_records, scrape_currency_pages, subcategory_records,
+    PRODUCT_FIELDS, category_records, load_products_csv, scrape_currency_pages, subcategory_records,
 )
 from tillhouse.sources.csv_files import TooManyRejectedRows, load_csv_by_position
+from tillhouse.sources.tables import Warehouse
 
 
 def write(path, text, encoding="utf-8"):
@@ -84,3 +85,17 @@ def test_json_arrays(spark):
     cats = category_records(files).collect()
     assert [(c["category_key"], c["category_name"], c["category_manager"]) for c in cats] == [(1, " Audio ", "7")]
     assert cats[0]["created_date"] == dt.datetime(2018, 12, 24, 15, 32, 35)
+
+
+def test_product_load_writes_rejected_rows_and_keeps_the_table_when_it_fails(spark, tmp_path):
+    # made-up product lines; the second key is no number
+    head = "product_key,product_name,brand,color,unit_cost_usd,unit_price_usd,subcategory_key,category_key\n"
+    (tmp_path / "p.csv").write_text(head + '1,"Pen, ""fine""",Acme,Blue,$1.00,$2.00,11,1\nx,Cup,Acme,Red,$1.00,$2.00,11,1\n')
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loaded = load_products_csv(warehouse, str(tmp_path / "p.csv"), str(tmp_path / "rejected"))
+    assert [(r["product_key"], r["product_name"]) for r in loaded.collect()] == [(1, 'Pen, "fine"')]
+    errors = spark.read.option("header", "true").csv(str(tmp_path / "rejected")).collect()
+    assert [(r["product_key"], r["reason"]) for r in errors] == [("x", "product_key: conversion")]
+    with pytest.raises(TooManyRejectedRows):
+        load_products_csv(warehouse, str(tmp_path / "p.csv"), str(tmp_path / "rejected-again"), max_errors=0)
+    assert warehouse.read("bronze", "erp_products").count() == 1

@@ -337,9 +337,15 @@ CUSTOMER_FIELDS = [
 ]
 
 
-def load_products_csv(spark: SparkSession, path: str, max_errors: int = 10):
-    """Bulk load a product CSV by position; returns accepted and rejected rows."""
-    return load_csv_by_position(spark, path, PRODUCT_FIELDS, max_errors=max_errors)
+def load_products_csv(warehouse, path: str, errors_dir: str, max_errors: int = 10) -> DataFrame:
+    """Replace ``bronze.erp_products`` by a product CSV loaded by position; returns the new table.
+
+    Rejected rows go to ``errors_dir``. With more than ``max_errors`` of them the load fails
+    and the table keeps its previous rows.
+    """
+    load = load_csv_by_position(warehouse.spark, path, PRODUCT_FIELDS, max_errors=max_errors, errors_dir=errors_dir)
+    warehouse.overwrite("bronze", "erp_products", load.accepted)
+    return warehouse.read("bronze", "erp_products")
 
 
 def load_customers_csv(spark: SparkSession, path: str, encoding: str = "windows-1252", max_errors: int = 10):

@@ -177,12 +177,13 @@ def orphan_fact_check(fact: DataFrame) -> DataFrame:
     """Facts per dimension whose surrogate key is NULL, as rows and as distinct sales."""
     dims = [("product", "product_key"), ("customer", "customer_key"), ("store", "store_key"),
             ("exchange", "exchange_key")]
+    # One row per sale first, so that counting sales takes no distinct count per dimension.
+    sales = fact.groupBy("row_key").agg(*[F.count(F.when(F.col(key).isNull(), 1)).alias(name) for name, key in dims])
     aggs = []
-    for name, key in dims:
-        miss = F.col(key).isNull()
-        aggs += [F.count(F.when(miss, 1)).alias(f"{name}_rows"),
-                 F.count_distinct(F.when(miss, F.col("row_key"))).alias(f"{name}_sales")]
-    row = fact.agg(*aggs)
+    for name, _ in dims:
+        aggs += [F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_rows"),
+                 F.count(F.when((F.col(name) > 0) & F.col("row_key").isNotNull(), 1)).alias(f"{name}_sales")]
+    row = sales.agg(*aggs)
     return row.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("dimension"), F.col(f"{n}_rows").alias("orphan_rows"),
                  F.col(f"{n}_sales").alias("orphan_sales")) for n, _ in dims])).alias("_r")).select("_r.*")
@@ -265,6 +266,9 @@ def _layer_checks(layer: str, customers: DataFrame, stores: DataFrame, products_
         "nonstandard_name": ~F.col("name").rlike(PLAIN_TEXT),
         "nonstandard_city": ~F.col("city").rlike(PLAIN_TEXT),
         "nonstandard_state": ~F.col("state").rlike(PLAIN_TEXT),
+        "nonstandard_zip_code": ~F.col("zip_code").rlike(PLAIN_TEXT),
+        "nonstandard_country": ~F.col("country").rlike(PLAIN_TEXT),
+        "nonstandard_continent": ~F.col("continent").rlike(PLAIN_TEXT),
     })
     dup_count(customers, "crm_customers", "customer_key", "duplicate_active_key", F.col("is_active") == 1)
     conflicts = customers.filter(F.col("state").isNotNull() & code.isNotNull()).groupBy("state").agg(
@@ -290,6 +294,7 @@ def _layer_checks(layer: str, customers: DataFrame, stores: DataFrame, products_
             "cost_with_comma": cost.contains(","), "price_with_comma": price.contains(","),
             "cost_unparseable": cost.isNotNull() & ~money_text_is_valid(cost),
             "price_unparseable": price.isNotNull() & ~money_text_is_valid(price),
+            "cost_zero_text": F.trim(cost) == "0.0", "price_zero_text": F.trim(price) == "0.0",
             "cost_negative": parse_money(cost) < 0, "price_negative": parse_money(price) < 0,
             "null_brand": F.col("brand").isNull(), "null_color": F.col("color").isNull(),
         })
@@ -300,6 +305,7 @@ def _layer_checks(layer: str, customers: DataFrame, stores: DataFrame, products_
             "color_not_gray_spelling": F.lower(F.rtrim("color")) == "grey",
             "null_brand": F.col("brand").isNull(), "null_color": F.col("color").isNull(),
         })
+    add(products_text, "erp_products", {"nonstandard_name": ~F.col("product_name").rlike(PLAIN_TEXT)})
     dup_count(products_text, "erp_products", "product_key")
     padded(products_text, "erp_products")
     # subcategories and categories
@@ -309,18 +315,21 @@ def _layer_checks(layer: str, customers: DataFrame, stores: DataFrame, products_
         "no_dates": F.col("created_date").isNull() & F.col("updated_date").isNull(),
     })
     dup_count(subcategories, "erp_subcategory", "subcategory_key")
+    padded(subcategories, "erp_subcategory")
     add(categories, "erp_category", {
         "null_name": F.col("category_name").isNull(), "null_type": F.col("category_type").isNull(),
         "manager_missing_or_with_digit": F.col("category_manager").isNull()
         | F.col("category_manager").rlike("[0-9]"),
         "manager_with_symbol": F.col("category_manager").rlike("[@=\\-]"),
-        "padded_name": F.col("category_name") != F.trim("category_name"),
     })
     dup_count(categories, "erp_category", "category_key")
+    padded(categories, "erp_category")
     # sales, rates, currencies
     add(sales, "pos_sales", {
         "quantity_not_positive": F.col("quantity") <= 0, "null_row_key": F.col("row_key").isNull(),
         "null_customer_key": F.col("customer_key").isNull(), "null_currency": F.col("currency_code").isNull(),
+        "null_order_date": F.col("order_date").isNull(), "null_delivery_date": F.col("delivery_date").isNull(),
+        "store_key_negative": F.col("store_key") < 0, "product_key_negative": F.col("product_key") < 0,
         "currency_not_canonical": F.col("currency_code") != F.upper(F.trim("currency_code")),
         "delivery_before_order": F.col("delivery_date") < F.col("order_date"),
     })

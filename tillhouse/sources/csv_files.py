@@ -28,7 +28,7 @@ CSV_OPTIONS = {
 READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "", "emptyValue": "\u0001"}
 
 
-def _read_text(column: str) -> Column:
+def cell_text(column: str) -> Column:
     """A field as read: NULL where it is missing, empty text where it is an empty pair of quotes."""
     text = F.col(column)
     return F.when(text == READ_OPTIONS["emptyValue"], F.lit("")).otherwise(text)
@@ -67,11 +67,13 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
 
 
 def load_csv_by_position(spark: SparkSession, path: str, fields: list[Field], *,
-                         encoding: str = "UTF-8", max_errors: int = 10) -> CsvLoad:
+                         encoding: str = "UTF-8", max_errors: int = 10, errors_dir: str | None = None) -> CsvLoad:
     """Read ``path`` binding fields by position; split accepted and rejected rows.
 
     The parsed rows are checkpointed before they are split, so both outputs see the
-    same parse. Raises :class:`TooManyRejectedRows` above ``max_errors`` rejects.
+    same parse. With ``errors_dir`` the rejected rows and their reasons are also written
+    there as CSV, even if the load then fails. Raises :class:`TooManyRejectedRows` above
+    ``max_errors`` rejects.
     """
     if encoding.lower().replace("-", "") in ("windows1252", "cp1252"):
         enable_legacy_charsets(spark)
@@ -80,7 +82,7 @@ def load_csv_by_position(spark: SparkSession, path: str, fields: list[Field], *,
     raw = (spark.read.schema(raw_schema).options(**READ_OPTIONS).option("encoding", encoding)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
            .csv(path))
-    raw = raw.select(*[_read_text(f"_c{i}").alias(f"_c{i}") for i in range(len(fields))], "_corrupt")
+    raw = raw.select(*[cell_text(f"_c{i}").alias(f"_c{i}") for i in range(len(fields))], "_corrupt")
     problems = []
     typed = []
     for i, f in enumerate(fields):
@@ -100,6 +102,8 @@ def load_csv_by_position(spark: SparkSession, path: str, fields: list[Field], *,
         *[F.col(f"_c{i}").alias(f.name) for i, f in enumerate(fields)], F.col("_problem").alias("reason"))
     accepted = parsed.filter(F.col("_problem") == "").select(*[f.name for f in fields])
     n_rejected = rejected.count()
+    if errors_dir is not None and n_rejected:
+        write_csv(rejected, errors_dir)
     if n_rejected > max_errors:
         raise TooManyRejectedRows(f"{n_rejected} rows rejected from {path}; at most {max_errors} allowed")
     return CsvLoad(accepted, rejected, n_rejected)
@@ -115,6 +119,6 @@ def load_csv_by_header(spark: SparkSession, path: str, mapping: dict[str, Field]
     present = set(raw.columns)
     cols = []
     for header, f in mapping.items():
-        text = _read_text(f"`{header}`") if header in present else F.lit(None).cast("string")
+        text = cell_text(f"`{header}`") if header in present else F.lit(None).cast("string")
         cols.append((text if f.dtype == "string" else text.try_cast(f.dtype)).alias(f.name))
     return raw.select(*cols)
