@@ -1,7 +1,12 @@
 """From raw documents to packed token rows, stage by stage.
 
 Each stage reads what the one before it wrote, so a run that breaks off loses one stage
-at most. All stages but the last return the columns of ``documents``.
+at most. All stages but the last return the columns of ``documents``, whatever others it has
+besides ``doc_id``, ``text`` and ``source``.
+
+Null texts count as empty. Repeated rows of one document are kept or dropped together. Rows
+without a ``doc_id`` cannot be told apart, so the stages that look for copies and benchmark
+passages keep them.
 """
 
 from __future__ import annotations
@@ -19,8 +24,10 @@ from tillhouse.llm.storage import keep, read_table
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the acceptance threshold."""
     scorer = fit_quality(docs, read_table(spark, source_dir, "labels"))
-    others = [c for c in docs.columns if c != "text"]
-    return score_quality(docs, scorer, *others).filter(F.col("score") >= ACCEPT).select(docs.columns)
+    # The other columns travel as one, so that none of them can clash with the score.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    scored = score_quality(docs.select(others, "text"), scorer, "others")
+    return scored.filter(F.col("score") >= ACCEPT).select("others.*", "text").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,10 +43,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target shares."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.filter("copies > 0"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target shares.
+
+    Rows with the same ``doc_id``, or none, all take the largest number of copies among them.
+    """
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = docs.alias("docs").join(copies.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
+    repeated = F.array_repeat(F.struct("docs.*"), F.col("mix.copies"))
+    return taken.select(F.explode(repeated).alias("doc")).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,3 +10,49 @@ def test_stages_keep_the_columns_and_do_their_work(spark, smallest):
         docs = corpus_pipeline.keep(kept, "test-stage")
     assert 0 < docs.select("doc_id").distinct().count() < before
     assert corpus_pipeline.STAGES[-1][1](spark, docs, smallest).count() > 0
+
+
+COLUMNS = "doc_id long, text string, source string, score string, copies int, doc string, others int"
+
+
+def tables(spark, folder):
+    """Labels and benchmark items made up for the test."""
+    labels = [(i, i % 2) for i in range(40)] + [(None, 1), (3, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    items = [(1, " ".join(f"b{i}" for i in range(30))), (2, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_stages_take_odd_rows_and_columns_named_like_their_own(spark, tmp_path):
+    tables(spark, tmp_path)
+    good = {i: " ".join(f"word{i * 97 + j}" for j in range(60)) for i in range(1, 40, 2)}
+    rows = [(i, good.get(i, "BUY!! NOW!! " * 30), "ab"[i % 3 % 2], "s", 1, "d", 2) for i in range(40)]
+    rows += [(100, good[1], None, None, None, None, None), (101, "b0 " + " ".join(f"b{i}" for i in range(30)), "a", "s", 1, "d", 2),
+             (None, good[5] + " more", "a", "s", 1, "d", 2), (102, None, "b", "s", 1, "d", 2), (103, "", "b", "s", 1, "d", 2),
+             (104, "long words " * 20_000, "c", "s", 1, "d", 2), rows[3]]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    by_name = {name: stage for name, stage in corpus_pipeline.STAGES}
+
+    def ids(name):
+        kept = by_name[name](spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert set(found) <= set(docs.collect())
+        return [r["doc_id"] for r in found]
+
+    everything = sorted((r[0] for r in rows), key=str)
+    quality = ids("keep good documents")
+    assert set(good) <= set(quality) and not set(quality) & set(range(0, 40, 2))
+    # 0 stands for all the even ones, which are equal; 1 for its copy 100; 3 stays twice as it is one document
+    apart = ids("drop near-duplicates")
+    assert sorted(apart, key=str) == sorted([0, *good, 3, 101, None, 102, 103, 104], key=str)
+    assert sorted(ids("drop benchmark passages"), key=str) == [i for i in everything if i != 101]
+    mixed = ids("mix sources")  # the long text leaves room to take all of source a twice
+    assert None in mixed and not {102, 103} & set(mixed) and max(mixed.count(i) for i in set(mixed) - {3}) <= 2
+    assert by_name["pack tokens"](spark, docs, str(tmp_path)).count() > 0
+
+
+def test_stages_take_an_empty_table(spark, tmp_path):
+    tables(spark, tmp_path)
+    docs = spark.createDataFrame([], COLUMNS)
+    assert all(stage(spark, docs, str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
