@@ -4,7 +4,8 @@ from collections import defaultdict
 
 import numpy as np
 
-from tillhouse.llm.packing import VOCABULARY, best_fit_decreasing, encoding, pack_tokens
+from tillhouse.llm import packing
+from tillhouse.llm.packing import VOCABULARY, best_fit_decreasing, encoding, pack_tokens, token_ids
 
 
 def test_packed_ids_give_the_texts_back(docs_of):
@@ -47,3 +48,13 @@ def test_rows_are_those_of_a_plain_best_fit():
 
 def test_no_documents(docs_of):
     assert pack_tokens(docs_of([])).collect() == []
+
+
+def test_white_space_of_any_length():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        ranks = file.read()
+    n = packing.LONG_SPACE
+    for text in (" " * n + "word", "a" + "\n" * n, "a" + " \n" * n + "\tb" + "\u3000" * (n + 5) + "c", " " * (n - 1) + "x"):
+        assert token_ids(ranks, text) == encoding(ranks).encode_ordinary(text)
+    endless = "a" + " " * 2_000_000 + "b"
+    assert encoding(ranks).decode(token_ids(ranks, endless)) == endless

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,19 +28,39 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ROW_TOKENS = 2048
 # Tokens gathered before they are packed: bounds the memory of a task, whatever it reads.
 WINDOW_TOKENS = 4_000_000
+# White space without end makes the split pattern run out of stack, so runs from this length on are cut out first.
+LONG_SPACE = 100_000
+
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
 
 SCHEMA = ("ids binary, n_tokens int, segment_ends array<int>, position_resets array<int>, "
           "doc_ids array<long>, doc_offsets array<long>")
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer whose ranks file has this content."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("corpus", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(ranks: bytes, text: str) -> list[int]:
+    """The ids of a text of any length and content.
+
+    A long run of white space is one piece of the split, but for its last character where a
+    word follows, so encoding it by itself changes nothing.
+    """
+    tokenizer, ids, done = encoding(ranks), [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[done:run.start()])
+        ids += encoding(ranks, r"(?s).+").encode_ordinary(text[run.start():end])
+        done = end
+    return ids + tokenizer.encode_ordinary(text[done:])
+
+
 class RoomTree:
     """Open rows by the room left in them, with a search for the least room that suffices."""
 
@@ -114,7 +135,7 @@ def _pack_batches(ranks, capacity: int, window: int) -> Callable:
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.asarray(tokenizer.encode_ordinary(text.as_py() or ""), dtype=np.uint32)
+                ids = np.asarray(token_ids(ranks.value, text.as_py() or ""), dtype=np.uint32)
                 for offset in range(0, len(ids), capacity):
                     pieces.append((doc_id, offset, ids[offset:offset + capacity]))
                 held += len(ids)

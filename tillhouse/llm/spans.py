@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import accumulate
 
 
 def joined(spans: Iterable[tuple[str, int, int]]) -> str:
@@ -18,4 +20,5 @@ def digest(spans: Iterable[tuple[str, int, int]]) -> str:
 def apart_from(found: list[tuple[str, int, int]], others: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Those of ``others`` that overlap nothing in ``found``."""
     taken = sorted((start, end) for _, start, end in found)
-    return [x for x in others if not any(start < x[2] and x[1] < end for start, end in taken)]
+    starts, furthest = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+    return [x for x in others if furthest[bisect_left(starts, x[2])] <= x[1]]
