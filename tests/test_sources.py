@@ -1,9 +1,13 @@
+from datetime import date
+
 import pytest
 
 from tillhouse.plans.bronze import (
     PRODUCT_FIELDS, category_records, load_products_csv, scrape_currency_pages, subcategory_records,
 )
-from tillhouse.sources.csv_files import TooManyRejectedRows, load_csv_by_position
+from tillhouse.sources.csv_files import (
+    Field, MissingColumns, TooManyRejectedRows, load_csv_by_position, load_csvs_by_header,
+)
 from tillhouse.sources.tables import Warehouse
 
 
@@ -99,3 +103,14 @@ def test_product_load_writes_rejected_rows_and_keeps_the_table_when_it_fails(spa
     with pytest.raises(TooManyRejectedRows):
         load_products_csv(warehouse, str(tmp_path / "p.csv"), str(tmp_path / "rejected-again"), max_errors=0)
     assert warehouse.read("bronze", "erp_products").count() == 1
+
+
+def test_a_file_without_a_needed_column_fails_the_load(spark, tmp_path):
+    fields = [Field("a", "int"), Field("b", "string"), Field("c", "date")]
+    (tmp_path / "1.csv").write_text('a,b,c\n12.0,"x\ny",2020-01-31\nNaN,,\n')
+    (tmp_path / "2.csv").write_text('c,extra,a,b\n,7,3,NaN\n')
+    rows = load_csvs_by_header(spark, [str(tmp_path)], fields).collect()
+    assert sorted(map(tuple, rows), key=str) == [(12, "x\ny", date(2020, 1, 31)), (3, "NaN", None), (None, None, None)]
+    (tmp_path / "3.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(MissingColumns):
+        load_csvs_by_header(spark, [str(tmp_path)], fields)

@@ -24,9 +24,10 @@ from tillhouse.operators.ordering import By
 from tillhouse.operators.scd2 import applied_changes, scd2_apply, valid_on
 from tillhouse.schemas import (
     BRONZE_SALES_COLUMNS, CATEGORY_COLUMNS, CURRENCY_TEXT_COLUMNS, CUSTOMER_CHANGE_FIELDS,
-    CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_EXTRACT_COLUMNS, STORE_COLUMNS, SUBCATEGORY_COLUMNS,
+    CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_EXTRACT_COLUMNS, SALES_EXTRACT_DDL, STORE_COLUMNS,
+    SUBCATEGORY_COLUMNS,
 )
-from tillhouse.sources.csv_files import Field, load_csv_by_position, write_csv
+from tillhouse.sources.csv_files import Field, load_csv_by_position, load_csvs_by_header, write_csv
 from tillhouse.sources.documents import html_table_rows, json_array_records, latest_row, status_gate
 from tillhouse.sources.landed import Landed
 from tillhouse.session import run_dir
@@ -66,6 +67,15 @@ def sales_incremental_anti_join_query(spark: SparkSession, source_dir: str) -> D
     return picked.select("row_key", *SALES_EXTRACT_COLUMNS)
 
 
+# Columns of a sales extract file with their types.
+SALES_FIELDS = [Field(*column.split()) for column in SALES_EXTRACT_DDL.split(", ")]
+
+
+def load_sales_csvs(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of sales extract files whose columns may come in any order."""
+    return load_csvs_by_header(spark, paths, SALES_FIELDS)
+
+
 def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """Append the not-yet-loaded extract files to ``bronze.pos_sales``; returns the per-file report.
 

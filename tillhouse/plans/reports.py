@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import norm_code
+from tillhouse.operators.joins import checkpointed
 from tillhouse.plans.gold import StarSchema
 from tillhouse.plans.silver import BronzeInputs
 
@@ -174,7 +175,6 @@ def fact_sales_asof_rate(model: StarSchema) -> DataFrame:
         "_cur", F.col("_d").alias("exchange_date_used"), F.col("_r.exchange_value").alias("exchange_value"),
         F.explode(F.sequence(F.col("_d"), F.coalesce(F.date_sub(F.col("_next"), 1),
                                                      F.greatest(last_day, F.col("_d"))))).alias("_day"))
-    from tillhouse.operators.joins import checkpointed
     filled = checkpointed(filled)
     prod = model._product_pick().select("_p_key", "unit_price_usd")
     joined = (sales.join(checkpointed(prod), sales["product_key"] == F.col("_p_key"), "left")
@@ -257,6 +257,26 @@ def order_basket_summary(sales: DataFrame, online_store: int = 0) -> DataFrame:
         .withColumn("units_per_order", F.col("units") / F.col("orders"))
 
 
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products found in one order: how often, and how much more often than chance (lift).
+
+    An order's products are gathered in its own row, so pairs are made without a join of the
+    sales with themselves. Only counts per product and pair go on from there.
+    """
+    baskets = checkpointed(sales.filter(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        F.collect_set("product_key").alias("products")))
+    orders = baskets.count()
+    held = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    pairs = baskets.select(F.explode("products").alias("product_a"), "products").select(
+        "product_a", F.explode("products").alias("product_b")).filter("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    for side in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct buying customers per month estimated with HyperLogLog++ (mergeable, fixed memory)."""
     rows = sales.filter(F.col("customer_key").isNotNull())
@@ -363,6 +383,11 @@ def approx_distinct_customers_monthly_query(spark, source_dir):
     return approx_distinct_customers_monthly(BronzeInputs(spark, source_dir).sales)
 
 
+def products_bought_together_query(spark, source_dir):
+    """Products bought in the same order, with their lift."""
+    return products_bought_together(BronzeInputs(spark, source_dir).sales)
+
+
 def store_area_productivity_query(spark, source_dir):
     """Yearly revenue per square metre of each physical store."""
     return store_area_productivity(_without_customers(spark, source_dir))

@@ -122,3 +122,43 @@ def load_csv_by_header(spark: SparkSession, path: str, mapping: dict[str, Field]
         text = cell_text(f"`{header}`") if header in present else F.lit(None).cast("string")
         cols.append((text if f.dtype == "string" else text.try_cast(f.dtype)).alias(f.name))
     return raw.select(*cols)
+
+
+class MissingColumns(RuntimeError):
+    """A file's header row lacks a column that the load needs; nothing was read."""
+
+
+def _whole_value(text: Column, dtype: str) -> Column:
+    """A field converted to ``dtype``. Empty fields are NULL, and so are numbers written NaN; ``12.0`` is 12."""
+    text = F.when(text != READ_OPTIONS["emptyValue"], text)
+    if dtype in ("int", "bigint"):
+        text = F.regexp_replace(text, r"\.0+$", "")
+    return text if dtype == "string" else F.when(text != "NaN", text).cast(dtype)
+
+
+def load_csvs_by_header(spark: SparkSession, paths: list[str], fields: list[Field]) -> DataFrame:
+    """All rows of the CSV files in the folders ``paths``, each field found by the header row of its own file.
+
+    Files may order their columns differently and have others besides. One pass over the text
+    finds the header row of each file, the line that names every field, and the rows are then
+    read by it. Raises :class:`MissingColumns` if a file has none. A value that does not
+    convert fails the job.
+    """
+    names = F.array(*[F.lit(f.name) for f in fields])
+
+    def is_header(row: str) -> Column:
+        return F.size(F.array_intersect(row, names)) == len(fields)
+
+    file = F.col("_metadata.file_path").alias("file")
+    lines = spark.read.text(paths).select(F.transform(F.split("value", ","), lambda x: F.btrim(x, F.lit('"'))).alias("row"), file)
+    headers = checkpointed(lines.groupBy("file").agg(F.max(F.when(is_header("row"), F.col("row"))).alias("header")))
+    lacking = headers.filter("header is null").first()
+    if lacking:
+        raise MissingColumns(f"{lacking['file']} has no header row with all of {', '.join(f.name for f in fields)}")
+    width = headers.agg(F.max(F.size("header"))).first()[0] or len(fields)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).option("header", "false").csv(paths).select(
+        F.array(*schema.names).alias("row"), file)
+    return rows.filter(~is_header("row")).join(headers, "file").select(
+        *[_whole_value(F.get("row", F.array_position("header", f.name).cast("int") - 1), f.dtype).alias(f.name)
+          for f in fields])
