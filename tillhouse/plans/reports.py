@@ -63,6 +63,45 @@ def sales_trends(wide: DataFrame) -> DataFrame:
                       (F.col("revenue_usd") - F.col("prev_revenue_usd")).cast(MONEY).alias("change_usd"))
 
 
+def revenue_forecast(trends: DataFrame, years: tuple[int, ...] = (2024, 2025), months: int = 36) -> DataFrame:
+    """Monthly revenue per store country in each of ``years``, forecast from the ``months`` before that year.
+
+    A straight line is fitted to a country's monthly revenue and carried on, never below zero.
+    Months without sales count as zero from the country's first sale on. All years but the last
+    also have the actual revenue, so the forecast can be judged against repeating the year
+    before (``last_year_usd``). ``trends`` has one row per month and country, so all this is small.
+    """
+    trends = checkpointed(trends.select("month", "store_country", "revenue_usd"))
+
+    def revenue(rows: DataFrame, month: F.Column) -> DataFrame:
+        past = trends.select(F.col("month").alias("_month"), F.col("store_country").alias("_country"),
+                             F.col("revenue_usd").alias("_revenue"))
+        return rows.join(past, (month == F.col("_month")) & F.col("store_country").eqNullSafe(F.col("_country")), "left") \
+            .withColumn("_revenue", F.coalesce("_revenue", F.lit(0).cast(MONEY))).drop("_month", "_country")
+
+    month = F.expr("interval 1 month")
+    start = F.make_date("year", F.lit(1), F.lit(1))
+    countries = trends.groupBy("store_country").agg(F.min("month").alias("first")).filter(F.year("first") < min(years)).select(
+        "store_country", "first", F.explode(F.array(*[F.lit(y) for y in years])).alias("year")).withColumn("start", start)
+    history = revenue(countries.withColumn("month", F.explode(F.sequence(
+        F.greatest("first", F.add_months("start", -months)), F.add_months("start", -1), month))), F.col("month"))
+    # Sums of whole numbers and decimals are exact, so the line does not depend on the order of the rows.
+    x = F.months_between("month", "start").cast("int")
+    sums = history.withColumn("x", x).groupBy("store_country", "year", "start").agg(
+        F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum("_revenue").cast("double").alias("sy"), F.sum(F.col("_revenue") * F.col("x")).cast("double").alias("sxy"))
+    spread = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(spread > 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(0.0)
+    lines = sums.withColumn("slope", slope).withColumn("level", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+    ahead = lines.withColumn("month", F.explode(F.sequence("start", F.add_months("start", 11), month)))
+    forecast = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.month("month") - 1))
+    ahead = ahead.select("month", "store_country", "year", F.round(forecast, 2).cast(MONEY).alias("forecast_usd"))
+    ahead = revenue(ahead, F.col("month")).withColumn(
+        "actual_usd", F.when(F.col("year") < max(years), F.col("_revenue"))).drop("_revenue")
+    return revenue(ahead, F.add_months("month", -12)).select(
+        "month", "store_country", "actual_usd", F.col("_revenue").alias("last_year_usd"), "forecast_usd")
+
+
 def net_returns(wide: DataFrame) -> DataFrame:
     """Revenue, cost and net return per year and store (sales carry no returns, so this is profit)."""
     facts = wide.filter(F.col("store_key").isNotNull() & F.col("product_key").isNotNull())
@@ -312,6 +351,11 @@ def sales_trends_query(spark, source_dir):
     return sales_trends(_without_customers(spark, source_dir))
 
 
+def revenue_forecast_query(spark, source_dir):
+    """Monthly revenue per store country for the coming year, with the year before as a test."""
+    return revenue_forecast(sales_trends_query(spark, source_dir))
+
+
 def net_returns_query(spark, source_dir):
     """Revenue, cost and profit per year and store."""
     return net_returns(_without_customers(spark, source_dir))
