@@ -53,6 +53,13 @@ def test_groups_equal_those_of_all_pairs(docs_of):
     assert sorted(map(tuple, near_duplicates(docs_of(rows)).collect()), key=str) == groups(rows)
 
 
+def test_short_texts_that_hold_one_another_are_linked(docs_of):
+    rng = random.Random(2)
+    longer = [[f"w{rng.randrange(10 ** 6)}" for _ in range(8)] for _ in range(400)]
+    rows = [(2 * i + j, " ".join(words[:8 - j])) for i, words in enumerate(longer) for j in (0, 1)]
+    assert sorted(map(tuple, near_duplicates(docs_of(rows)).collect()), key=str) == groups(rows)
+
+
 def test_a_large_bucket_is_compared_in_blocks(docs_of, monkeypatch):
     from tillhouse.llm import near_duplicates as module
     monkeypatch.setattr(module, "BLOCK", 8)

@@ -3,8 +3,9 @@
 1. One pass over the texts gives each document its number of distinct word shingles,
    a fingerprint of the set, and a sketch. The sketch deals the shingle hashes into
    buckets and keeps for the smallest hash of each bucket its count of leading zeros
-   and the bits that follow (6 + 10 bits instead of 64). Empty buckets borrow from a
-   bucket picked by a fixed sequence, so short texts fill the sketch too.
+   and the bits that follow (6 + 10 bits instead of 64). For the bands of step 3 an empty
+   bucket takes the shingle that comes first in an order of its own over the whole set,
+   so short texts fill all bands, each bucket independently of the others.
 2. Documents with equal sets form one class, which the smallest doc_id represents.
    Only representatives go on.
 3. Registers are banded. Within a bucket, sketches are compared in square blocks, so
@@ -50,13 +51,8 @@ STAR = 256
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
 
 
-def _borrowing(registers: int, tries: int = 64) -> np.ndarray:
-    """For each register the others in the order in which it borrows from them."""
-    seeds = np.arange(registers * tries, dtype=np.uint64).reshape(registers, tries)
-    return (mix(seeds + np.uint64(1)) % np.uint64(registers)).astype(np.int64)
-
-
-_BORROW = _borrowing(REGISTERS)
+# An odd factor for each register that goes into a band: it orders all hashes anew.
+_ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BUCKETS = np.arange(REGISTERS, dtype=np.uint64)
 
 
@@ -71,16 +67,16 @@ def sketch_of(hashes: np.ndarray) -> np.ndarray:
     return np.where(full, zeros << MANTISSA_BITS | mantissa, EMPTY).astype(np.uint16)
 
 
-def bands_of(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a sketch, empty registers filled by borrowing."""
-    empty = np.flatnonzero(registers == EMPTY)
+def bands_of(registers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of the sketch of ``hashes``.
+
+    Where a register is empty, the hash that comes first in the order of that register stands in.
+    """
+    rows = registers[:BANDS * ROWS].astype(np.uint64)
+    empty = np.flatnonzero(rows == EMPTY)
     if len(empty):
-        full = registers != EMPTY
-        choice = full[_BORROW[empty]]
-        lender = np.where(choice.any(axis=1), _BORROW[empty, choice.argmax(axis=1)], full.argmax())
-        registers = registers.copy()
-        registers[empty] = registers[lender]
-    rows = registers[:BANDS * ROWS].astype(np.uint64).reshape(BANDS, ROWS)
+        rows[empty] = hashes[(_ORDERS[empty, None] * hashes).argmin(axis=1)]
+    rows = rows.reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for j in range(ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, j])
@@ -116,7 +112,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sums.append((distinct.sum(dtype=np.uint64), mix(distinct).sum(dtype=np.uint64)))
             registers = sketch_of(distinct) if len(distinct) else None
             sketches.append(None if registers is None else registers.tobytes())
-            bands.append(None if registers is None else bands_of(registers))
+            bands.append(None if registers is None else bands_of(registers, distinct))
         sums = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
