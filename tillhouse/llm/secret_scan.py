@@ -1,8 +1,9 @@
 """Secrets in texts: known patterns, and strings that look drawn at random.
 
 Two Markov models of characters are trained on labelled samples: random strings and
-ordinary identifiers. A long run of identifier characters counts as a secret when the
-first model explains it far better than the second, by the log-likelihood ratio.
+ordinary identifiers. A long run of identifier characters, or a long stretch of it, counts
+as a secret when the first model explains it far better than the second, by the
+log-likelihood ratio. So a key is found at the end of a long path as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillhouse.llm.spans import apart_from, digest, joined
+from tillhouse.llm.spans import digest, joined
 from tillhouse.llm.storage import read_table
 from tillhouse.llm.words import small_batches
 
@@ -31,6 +32,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST_RUN)
+_LETTERS_BEFORE = re.compile(r"[A-Za-z0-9]*+")
+_LETTERS_AFTER = re.compile(r"[A-Za-z0-9]*+=*+")
 _WORD = re.compile(r"[A-Za-z][A-Za-z0-9]+")
 
 # Alphabets that keys and tokens are commonly drawn from.
@@ -83,13 +86,40 @@ def fit_ratio(randoms: list[str], ordinary: list[str]) -> np.ndarray:
     return _transitions(randoms) - _transitions(ordinary)
 
 
-def random_spans(text: str, ratio: np.ndarray) -> list[tuple[str, int, int]]:
-    """Runs that look random under the fitted models."""
-    found = []
-    for m in _RUN.finditer(text):
-        run = np.frombuffer(m[0].encode(), dtype=np.uint8)
-        if ratio[run[:-1], run[1:]].sum() >= RATIO:
-            found.append(("random", *m.span()))
+def _random_stretches(run: str, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of a run that look random: all of it, or else the strongest one and those beside it."""
+    codes = np.frombuffer(run.encode(), dtype=np.uint8)
+    sums = np.concatenate(([0.0], np.cumsum(ratio[codes[:-1], codes[1:]])))
+    found, rest = [], [(0, len(run))]
+    while rest:
+        low, high = rest.pop()
+        if high - low < SHORTEST_RUN:
+            continue
+        part = sums[low:high]
+        if part[-1] - part[0] >= RATIO:
+            found.append((low, high))
+            continue
+        least = np.minimum.accumulate(part[:len(part) - SHORTEST_RUN + 1])
+        gain = part[SHORTEST_RUN - 1:] - least
+        end = int(gain.argmax())
+        if gain[end] >= RATIO:
+            start = low + int(part[:end + 1].argmin())
+            end += low + SHORTEST_RUN
+            # A key may begin or end with letters that look ordinary.
+            start -= _LETTERS_BEFORE.match(run[low:start][::-1]).end()
+            end = _LETTERS_AFTER.match(run, end, high).end()
+            found.append((start, end))
+            rest += [(low, start), (end, high)]
+    return sorted(found)
+
+
+def random_spans(text: str, ratio: np.ndarray, known: list[tuple[str, int, int]] = ()) -> list[tuple[str, int, int]]:
+    """Runs, and stretches of runs, that look random under the fitted models, outside the ``known`` spans."""
+    found, at = [], 0
+    for start, end in [*sorted((start, end) for _, start, end in known), (len(text), len(text))]:
+        for m in _RUN.finditer(text, at, max(at, start)):
+            found += [("random", m.start() + a, m.start() + b) for a, b in _random_stretches(m[0], ratio)]
+        at = max(at, end)
     return found
 
 
@@ -101,7 +131,7 @@ def _scan_batches(ratio) -> Callable:
             for text in batch.column(1):
                 text = text.as_py() or ""
                 base = pattern_spans(text)
-                spans = sorted(base + apart_from(base, random_spans(text, table)),
+                spans = sorted(base + random_spans(text, table, base),
                                key=lambda s: (s[1], KINDS.index(s[0])))
                 counts = (sum(s[0] == kind for s in base) for kind in KINDS[:3])
                 for column, value in zip(rows, (*counts, digest(base), joined(spans))):
@@ -116,8 +146,8 @@ def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> D
     """Secrets in the whole texts of ``docs`` (doc_id, text), one row per document.
 
     Kinds are ``assign`` (a value given to a password, secret, token or key), ``access``
-    (access key ids), ``hex`` (24 or more hexadecimal digits) and ``random`` (other runs of 20
-    or more identifier characters that look random). Returns ``doc_id``, the number of each
+    (access key ids), ``hex`` (24 or more hexadecimal digits) and ``random`` (other stretches
+    of 20 or more identifier characters that look random). Returns ``doc_id``, the number of each
     of the first three, ``base_sha256`` (digest of their places) and ``spans``: kind:start:end
     of all findings in code points, end exclusive, by start.
 
