@@ -32,6 +32,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
+# What separators leave of a word. Large numbers keep their commas and area codes their brackets.
+_VALUE = re.compile(r"""(?:(?<![0-9.-])[0-9]{1,3}(?:,[0-9]{3})++(?![0-9-])|\([0-9]{1,5}\)|[^\x20\x09-\x0D,;|"'<>\[\]{}()])++""")
+_NAME = re.compile(r"[^\W\d_]+")
 
 
 def _luhn(digits: str) -> bool:
@@ -205,9 +208,9 @@ def fit_tagger(steps: int = 150, penalty: float = 0.003) -> Tagger:
     return model
 
 
-def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit or an at sign, each with the words around it."""
-    run, done = [], 0
+def _values(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Values that hold a digit or an at sign: words, cut at separators and at the sorted ``known`` spans."""
+    done, k = 0, 0
     mark = _MARK.search(text)
     while mark:
         start = mark.start()
@@ -215,12 +218,29 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
             start -= 1
         space = _SPACE.search(text, mark.end())
         end = space.start() if space else len(text)
-        if run and text[run[-1][1]:start].strip(" \t\n\v\f\r"):
-            yield run
-            run = []
-        run.append((start, end))
+        at = start
+        while at < end:
+            while k < len(known) and known[k][1] <= at:
+                k += 1
+            stop = min(end, max(at, known[k][0])) if k < len(known) else end
+            for m in _VALUE.finditer(text, at, stop):
+                if _MARK.search(text, *m.span()):
+                    yield m.span()
+            at = known[k][1] if stop < end else end
         done = end
         mark = _MARK.search(text, end)
+
+
+def _runs(text: str, known: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Runs of values with nothing but spaces and punctuation between them."""
+    run: list[tuple[int, int]] = []
+    for start, end in _values(text, known):
+        if run:
+            between = text[run[-1][1]:start]
+            if between.strip(" \t\n\v\f\r,;\"'") or not _SPACE.search(between):
+                yield run
+                run = []
+        run.append((start, end))
     if run:
         yield run
 
@@ -228,7 +248,10 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
 def _neighbour(text: str, at: int, step: int) -> str:
     """The word that ends before ``at`` or begins after it, as far as features look at it."""
     piece = text[max(0, at - 60):at] if step < 0 else text[at:at + 60]
-    words = piece.split()
+    if piece and not _SPACE.match(piece[-1] if step < 0 else piece[0]):
+        words = _NAME.findall(piece)  # a separator: the name of a field may stand behind it
+    else:
+        words = piece.split()
     return (words[-1] if step < 0 else words[0]) if words else ""
 
 
@@ -237,9 +260,10 @@ def _scan_batches(model) -> Callable:
         tagger: Tagger = model.value
         for batch in small_batches(batches, 1):
             texts = [text.as_py() or "" for text in batch.column(1)]
+            patterns = [pattern_spans(text) for text in texts]
             places, seen = [], []
             for k, text in enumerate(texts):
-                for run in _runs(text):
+                for run in _runs(text, sorted((start, end) for _, start, end in patterns[k])):
                     words = [_neighbour(text, run[0][0], -1), *(text[a:b] for a, b in run), _neighbour(text, run[-1][1], 1)]
                     places.append((k, run))
                     seen.append([features(words, i) for i in range(1, len(words) - 1)])
@@ -252,8 +276,7 @@ def _scan_batches(model) -> Callable:
                     elif tag[0] == "I" and k in more:
                         more[k][-1] = (tag[2:], more[k][-1][1], end)
             rows: list[list] = [[] for _ in range(6)]
-            for k, text in enumerate(texts):
-                base = pattern_spans(text)
+            for k, base in enumerate(patterns):
                 spans = sorted(base + apart_from(base, more.get(k, [])), key=lambda s: (KINDS.index(s[0]), s[1]))
                 counts = (sum(s[0] == kind for s in base) for kind in KINDS[:4])
                 for column, value in zip(rows, (*counts, digest(base), joined(spans))):
@@ -271,7 +294,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     persons and accounts, from the tagger alone). Returns ``doc_id``, how often the patterns of
     the first four match, ``base_sha256`` (digest of their places) and ``spans``: kind:start:end
     of all findings in code points, end exclusive, by kind. What the tagger finds is added
-    where it overlaps no pattern.
+    where it overlaps no pattern. It sees each value by itself, also where only commas, quotes or
+    brackets part them.
 
     Null texts count as empty. Repeated rows stay repeated. Other columns are ignored.
     """
