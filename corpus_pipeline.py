@@ -4,9 +4,8 @@ Each stage reads what the one before it wrote, so a run that breaks off loses on
 at most. All stages but the last return the columns of ``documents``, whatever others it has
 besides ``doc_id``, ``text`` and ``source``.
 
-Null texts count as empty. Repeated rows of one document are kept or dropped together. Rows
-without a ``doc_id`` cannot be told apart, so the stages that look for copies and benchmark
-passages keep them.
+Null texts count as empty. Every row counts for itself, also where several have the same
+``doc_id`` or none.
 """
 
 from __future__ import annotations
@@ -19,6 +18,13 @@ from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.packing import pack_tokens
 from tillhouse.llm.quality import ACCEPT, fit_quality, score_quality
 from tillhouse.llm.storage import keep, read_table
+from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.ordering import By
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, each with an id of its own in ``row``, written so that the ids stay."""
+    return keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,26 +37,36 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id, if any has one."""
+    rows = _rows(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    members = keep(groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row"), "members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item."""
-    found = contaminated(docs, read_table(spark, source_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop rows that hold half or more of a benchmark item."""
+    rows = _rows(docs)
+    found = contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, source_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target shares.
+    """Repeat or leave out rows so that sources reach their target shares.
 
-    Rows with the same ``doc_id``, or none, all take the largest number of copies among them.
+    Rows are numbered by doc_id, source and text first, so the mix does not depend on how they are partitioned.
     """
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    taken = docs.alias("docs").join(copies.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
-    repeated = F.array_repeat(F.struct("docs.*"), F.col("mix.copies"))
-    return taken.select(F.explode(repeated).alias("doc")).select("doc.*")
+    rows = _rows(docs)
+    keys = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.source", "doc.text").alias("content"))
+    numbers = number_rows(keys, [By("doc_id", nulls_first=False), By("content"), By("row")], "number").select("row", "number")
+    numbered = rows.join(numbers, "row")
+    copies = mix_sources(numbered.select(F.col("number").alias("doc_id"), "doc.source", "doc.text")).filter("copies > 0")
+    taken = numbered.join(copies.select(F.col("doc_id").alias("number"), "copies"), "number")
+    return taken.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

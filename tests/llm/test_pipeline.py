@@ -43,15 +43,26 @@ def test_stages_take_odd_rows_and_columns_named_like_their_own(spark, tmp_path):
     everything = sorted((r[0] for r in rows), key=str)
     quality = ids("keep good documents")
     assert set(good) <= set(quality) and not set(quality) & set(range(0, 40, 2))
-    # 0 stands for all the even ones, which are equal; 1 for its copy 100; 3 stays twice as it is one document
+    # 0 stands for all the even ones, which are equal; 1 for its copy 100; 5 for the one without an id; 3 stays once
     apart = ids("drop near-duplicates")
-    assert sorted(apart, key=str) == sorted([0, *good, 3, 101, None, 102, 103, 104], key=str)
+    assert sorted(apart, key=str) == sorted([0, *good, 101, 102, 103, 104], key=str)
     assert sorted(ids("drop benchmark passages"), key=str) == [i for i in everything if i != 101]
     mixed = ids("mix sources")  # the long text leaves room to take all of source a twice
-    assert None in mixed and not {102, 103} & set(mixed) and max(mixed.count(i) for i in set(mixed) - {3}) <= 2
+    assert None in mixed and not {102, 103} & set(mixed) and max(mixed.count(i) for i in set(mixed) - {3}) <= 2 and mixed.count(3) <= 4
     assert by_name["pack tokens"](spark, docs, str(tmp_path)).count() > 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_count_for_themselves(spark, tmp_path):
+    tables(spark, tmp_path)
+    passage, clean = " ".join(f"b{i}" for i in range(30)), " ".join(f"c{i}" for i in range(30))
+    rows = [(i, text, "a", "s", 1, "d", 2) for i, text in ((None, passage), (7, passage), (7, clean), (None, clean), (None, clean))]
+    docs, by_name = spark.createDataFrame(rows, COLUMNS), dict(corpus_pipeline.STAGES)
+    clear = by_name["drop benchmark passages"](spark, docs, str(tmp_path))
+    assert sorted(((r["doc_id"], r["text"]) for r in clear.collect()), key=str) == [(7, clean), (None, clean), (None, clean)]
+    apart = by_name["drop near-duplicates"](spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in apart) == [(7, passage), (7, clean)]
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     tables(spark, tmp_path)
     docs = spark.createDataFrame([], COLUMNS)
