@@ -107,7 +107,7 @@ def test_each_piece_has_a_place_of_its_own():
 def test_words_give_the_ids_of_whole_texts():
     rng = random.Random(1)
     bits = [" ", "\n", "\t", "\x0b", "\x1c", "　", " ", "don't", "'s", "' s", "Σας", "ΣΑΣ", "é", "́", "été", "İ",
-            "12", "3", "<|endoftext|>", "🙂", "ab", "AB", "...", "‍", "ﬁ"]
+            "12", "3", "a.", "b's.", "K", "=\u0338", "x=", ".'s", "_", "<|endoftext|>", "🙂", "ab", "AB", "...", "‍", "ﬁ"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(0, 30))) for _ in range(3000)] + ["", "x" * 70_000]
     with open(vocabulary(), encoding="utf-8") as file:
         ids, starts = WordTokens(file.read()).ids(pa.array(texts))

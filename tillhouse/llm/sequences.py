@@ -36,8 +36,11 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 # The id that ends each document.
 END_ID = 1
-# Tokenised words that a task remembers.
+# Tokenised words that a task remembers, and those that it tokenises in one call.
 KNOWN_WORDS = 500_000
+ENCODED_AT_ONCE = 10_000
+# Where a mark follows a word without a space. An apostrophe may belong to the word.
+MARK_AFTER_WORD = r"""([a-z0-9])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
@@ -206,9 +209,9 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
 
 
 class WordTokens:
-    """Token ids of texts, for vocabularies whose tokens never reach across white space.
+    """Token ids of texts, for vocabularies that ignore case and white space and part words from the marks after them.
 
-    Each different word is tokenised once and remembered.
+    So texts can be cut there first. Each different word is then tokenised once and remembered.
     """
 
     def __init__(self, vocabulary: str):
@@ -217,14 +220,18 @@ class WordTokens:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts in them (one more than texts)."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+        texts = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARK_AFTER_WORD, r"\1 \2"))
         starts = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        fresh = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        fresh = {}
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at:at + ENCODED_AT_ONCE]
+            fresh |= zip(some, (e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)))
         by_word = [fresh[w] if w in fresh else self.known[w] for w in distinct]
         self.known |= {w: ids for w, ids in fresh.items() if len(w) <= 64}
         size = np.array([len(ids) for ids in by_word], dtype=np.int64)
@@ -264,8 +271,8 @@ def pack_whole_documents(docs: DataFrame, vocabulary: str | None = None, capacit
                          end_id: int = END_ID) -> DataFrame:
     """Pack the token ids of ``docs`` (doc_id, text) into as few sequences of ``capacity`` ids as it can.
 
-    ``vocabulary`` is the path of a tokenizers file on the driver whose tokens never reach
-    across white space; by default the word vocabulary in the folder that TOKENIZER_DIR names.
+    ``vocabulary`` is the path of a tokenizers file on the driver that treats text as
+    :class:`WordTokens` says; by default the word vocabulary in the folder that TOKENIZER_DIR names.
     A document is its ids and ``end_id``; only longer ones than a sequence are cut, into full
     sequences and a rest. Returns one row for each piece:
 
