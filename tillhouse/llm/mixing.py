@@ -112,9 +112,18 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     own. Repeated rows count each for itself, but rows alike in id and size may swap their
     copies. The result depends on the rows alone, not on how they are partitioned.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                             size.alias("size")), "sizes")
+    return mix_sizes(docs.select("doc_id", "source", text_size("text").alias("size")), weights, share, most)
+
+
+def text_size(text: str) -> Column:
+    """Words of a text column; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def mix_sizes(sized: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
+    """The same as :func:`mix_sources` for documents whose ``size`` is known (doc_id, source, size)."""
+    sized = keep(sized.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "size"),
+                 "sizes")
     counted = sized.groupBy("source", "size").agg(F.count("*").alias("documents"))
     totals = {r["source"]: (r["words"], r["documents"]) for r in counted.groupBy("source").agg(
         F.sum(F.col("size") * F.col("documents")).alias("words"), F.sum("documents").alias("documents")).collect()}
