@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm.decontamination import contaminated
-from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.mixing import mix_sizes, text_size
 from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.packing import pack_tokens
 from tillhouse.llm.quality import ACCEPT, fit_quality, score_quality
@@ -61,12 +61,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     Rows are numbered by doc_id, source and text first, so the mix does not depend on how they are partitioned.
     """
     rows = _rows(docs)
-    keys = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.source", "doc.text").alias("content"))
-    numbers = number_rows(keys, [By("doc_id", nulls_first=False), By("content"), By("row")], "number").select("row", "number")
-    numbered = rows.join(numbers, "row")
-    copies = mix_sources(numbered.select(F.col("number").alias("doc_id"), "doc.source", "doc.text")).filter("copies > 0")
-    taken = numbered.join(copies.select(F.col("doc_id").alias("number"), "copies"), "number")
-    return taken.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
+    sized = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.source").alias("source"),
+                        text_size("doc.text").alias("size"), F.xxhash64("doc.source", "doc.text").alias("content"))
+    numbered = number_rows(sized, [By("doc_id", nulls_first=False), By("content"), By("row")], "number")
+    copies = mix_sizes(numbered.select(F.col("number").alias("doc_id"), "source", "size")).filter("copies > 0")
+    taken = keep(numbered.select("row", "number").join(copies.select(F.col("doc_id").alias("number"), "copies"), "number"), "taken")
+    return rows.join(taken.select("row", "copies"), "row") \
+        .select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
