@@ -110,8 +110,10 @@ def test_words_give_the_ids_of_whole_texts():
             "12", "3", "a.", "b's.", "K", "=\u0338", "x=", ".'s", "_", "<|endoftext|>", "🙂", "ab", "AB", "...", "‍", "ﬁ"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(0, 30))) for _ in range(3000)] + ["", "x" * 70_000]
     with open(vocabulary(), encoding="utf-8") as file:
-        ids, starts = WordTokens(file.read()).ids(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == plain_ids(texts)
+        tokens = WordTokens(file.read())
+    for part in (pa.array(texts), pa.array(texts)[1000:2000], pa.array([*texts, None])[2000:-1]):  # batches come as slices
+        ids, starts = tokens.ids(part)
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == plain_ids(part.to_pylist())
 
 
 def test_documents_are_packed_whole(docs_of):

@@ -40,7 +40,7 @@ END_ID = 1
 KNOWN_WORDS = 500_000
 ENCODED_AT_ONCE = 10_000
 # Where a mark follows a word without a space. An apostrophe may belong to the word.
-MARK_AFTER_WORD = r"""([a-z0-9])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])"""
+MARK_AFTER_WORD = r"""([A-Za-z0-9])([!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~])"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
@@ -209,7 +209,7 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
 
 
 class WordTokens:
-    """Token ids of texts, for vocabularies that ignore case and white space and part words from the marks after them.
+    """Token ids of texts, for vocabularies that ignore white space and part words from the marks after them.
 
     So texts can be cut there first. Each different word is then tokenised once and remembered.
     """
@@ -220,7 +220,7 @@ class WordTokens:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts in them (one more than texts)."""
-        texts = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARK_AFTER_WORD, r"\1 \2"))
         starts = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
