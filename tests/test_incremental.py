@@ -28,18 +28,14 @@ def file_by_file(rows):
     """Walk the files in landing order, reading the table's largest key before each file."""
     files = {}
     for r in rows:
-        files.setdefault(r[0], []).append(r)
-    order = sorted(files, key=lambda f: (files[f][0][1], f))
+        files.setdefault((r[1], r[0]), []).append(r)
     table = []
-    for f in order:
+    for f in sorted(files):
         keys = [t[-1] for t in table if t[-1] is not None]
         mark = max(keys) if keys else None
-        empty = not table
         for r in files[f]:
             k = row_key(r[2], r[3])
-            if empty:
-                table.append(tuple(r[2:]) + (k,))
-            elif k is not None and mark is not None and k > mark:
+            if mark is None or (k is not None and k > mark):
                 table.append(tuple(r[2:]) + (k,))
     return sorted(table, key=repr)
 
@@ -55,8 +51,8 @@ line = st.tuples(
 def make_rows(lines):
     rows = []
     for i, o, li, q in lines:
-        landed = dt.datetime(2020, 1, 1 + (i % 3), 3, 0) + dt.timedelta(minutes=i)
-        rows.append((f"sales_{i}.csv", landed, o, li, DAY, None, 7, 1, 9, q, "USD"))
+        landed = dt.datetime(2020, 1 + i % 2, 1 + (i % 3), 3, 0) + dt.timedelta(minutes=i)
+        rows.append((f"sales_{i % 4}.csv", landed, o, li, DAY, None, 7, 1, 9, q, "USD"))
     return rows
 
 
@@ -95,8 +91,8 @@ def test_first_seen_append_keeps_each_key_once(spark, lines):
 
 
 def test_rerun_appends_nothing_and_new_files_continue_the_mark(spark, tmp_path):
-    first = make_rows([(0, 5, 1, 1), (0, 5, 2, 1), (1, 3, 1, 1), (1, 9, 1, 2)])
-    later = make_rows([(2, 4, 1, 1), (2, 10, 1, 1)])
+    first = make_rows([(0, 5, 1, 1), (0, 5, 2, 1), (2, 3, 1, 1), (2, 9, 1, 2)])
+    later = make_rows([(3, 4, 1, 1), (3, 10, 1, 1)])
     w = Warehouse(spark, str(tmp_path / "wh"))
     load_sales_extracts(w, spark.createDataFrame(first, EXTRACT_DDL))
     assert w.count("bronze", "pos_sales") == 3  # file 0 whole; in file 1 only key 9_1 is above the mark
@@ -107,6 +103,34 @@ def test_rerun_appends_nothing_and_new_files_continue_the_mark(spark, tmp_path):
     assert keys == ["0000005_001", "0000005_002", "0000009_001", "0000010_001"]
 
 
+def extract(spark, *files):
+    """Lines of one order each, from files given as (name, day landed, order numbers)."""
+    return spark.createDataFrame([(name, dt.datetime(2020, 1, day), o, 1, DAY, None, 7, 1, 9, 1, "USD")
+                                  for name, day, orders in files for o in orders], EXTRACT_DDL)
+
+
+def loaded_orders(df):
+    return sorted((r["order_number"] for r in df.collect()), key=lambda o: (o is not None, o))
+
+
+def test_a_name_that_lands_again_is_another_file(spark, tmp_path):
+    files = [("a", 1, [5]), ("b", 2, [8]), ("a", 3, [7, 9])]
+    assert loaded_orders(plan_sales_append(extract(spark, *files)).appended) == [5, 8, 9]
+    w = Warehouse(spark, str(tmp_path / "wh"))
+    load_sales_extracts(w, extract(spark, *files[:2]))
+    load_sales_extracts(w, extract(spark, *files))
+    assert loaded_orders(w.read("bronze", "pos_sales")) == [5, 8, 9]
+
+
+def test_files_load_whole_until_there_is_a_key(spark, tmp_path):
+    files = [("a", 1, [None, None]), ("b", 2, [None, 4, 2]), ("c", 3, [None, 3, 6])]
+    assert loaded_orders(plan_sales_append(extract(spark, *files)).appended) == [None, None, None, 2, 4, 6]
+    w = Warehouse(spark, str(tmp_path / "wh"))
+    for n in range(1, 4):
+        load_sales_extracts(w, extract(spark, *files[:n]))
+    assert loaded_orders(w.read("bronze", "pos_sales")) == [None, None, None, 2, 4, 6]
+
+
 def test_anti_join_query_on_landed_tables(spark, smallest):
     df = sales_incremental_anti_join_query(spark, smallest)
     assert df.count() == df.select("row_key").distinct().count()

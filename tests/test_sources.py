@@ -56,6 +56,7 @@ def test_currency_table_from_latest_good_page(spark):
     import datetime as dt
     pages = spark.createDataFrame([
         ("u", 200, dt.datetime(2020, 1, 1), PAGE),
+        ("v", 200, dt.datetime(2020, 1, 1), PAGE.replace("Euro", "Greater url")),
         ("u", 500, dt.datetime(2021, 1, 1), "<html>Bad Gateway</html>"),
         ("u", 200, dt.datetime(2019, 1, 1), PAGE.replace("Euro", "Old")),
     ], "url string, status int, fetched_at timestamp_ntz, html string")

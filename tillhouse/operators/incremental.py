@@ -3,8 +3,7 @@
 The classic loader walks files one by one, reading the target's largest key
 before each file. Because every line that is skipped has a key at or below the
 mark, the mark in front of file *i* equals the largest key of *all* lines in the
-files before *i* (once the target holds a key at all; a target whose rows all
-lack a key never accepts another line). So the walk becomes: one aggregate per file, a running maximum
+files before *i*. So the walk becomes: one aggregate per file, a running maximum
 over the (small) per-file table, and a filter of the lines against their file's
 mark, all in one job.
 """
@@ -19,6 +18,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import checkpointed
 
 
+# A file is known by its name and the time it landed: a name that lands again is another file.
+FILE = ["_file", "_landed"]
+
+
 @dataclass
 class AppendPlan:
     """Lines flagged with ``_appended`` and a per-file summary of the load."""
@@ -32,48 +35,43 @@ class AppendPlan:
 
     def file_report(self) -> DataFrame:
         """rows_in_file and rows_appended per file, with the mark the file was checked against."""
-        per_file = self.lines.groupBy("_file").agg(
+        per_file = self.lines.groupBy(*FILE).agg(
             F.count(F.lit(1)).alias("rows_in_file"),
             F.count(F.when(F.col("_appended"), 1)).alias("rows_appended"))
-        return self.files.join(per_file, "_file", "left").select(
-            "_file", "_landed", "_mark", F.coalesce("rows_in_file", F.lit(0)).alias("rows_in_file"),
+        return self.files.join(per_file, FILE, "left").select(
+            *FILE, "_mark", F.coalesce("rows_in_file", F.lit(0)).alias("rows_in_file"),
             F.coalesce("rows_appended", F.lit(0)).alias("rows_appended"))
 
 
+def _marks(files: DataFrame, prior_mark: str | None) -> DataFrame:
+    """The largest key of all files before each one, found per month and carried over the months.
+
+    Only one row for each month with files reaches the driver.
+    """
+    files = checkpointed(files.withColumn("_month", F.date_format("_landed", "yyyy-MM")))
+    month_marks, mark = [], prior_mark
+    for month, largest in files.groupBy("_month").agg(F.max("_file_max")).orderBy("_month").collect():
+        month_marks.append((month, mark))
+        mark = max((k for k in (mark, largest) if k is not None), default=None)
+    before_month = files.sparkSession.createDataFrame(month_marks, "_month string, _month_mark string")
+    earlier = Window.partitionBy("_month").orderBy("_landed", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    return files.withColumn("_in_month", F.max("_file_max").over(earlier)).join(F.broadcast(before_month), "_month").select(
+        *FILE, F.greatest("_month_mark", "_in_month").alias("_mark"))
+
+
 def high_water_mark_plan(lines: DataFrame, *, file_col: str, landed_col: str, key_col: str,
-                         prior_mark: str | None = None, prior_rows: int = 0) -> AppendPlan:
+                         prior_mark: str | None = None) -> AppendPlan:
     """Flag the lines a per-file high-water-mark append keeps.
 
-    Files are taken in order of ``landed_col`` then ``file_col``. The first file
-    into an empty target (``prior_rows == 0``) is kept whole, NULL keys included;
-    every later line is kept only when its key is not NULL and sorts above the
-    largest key loaded before its file (text order by code point).
+    Files are taken in order of ``landed_col`` then ``file_col``. The mark of a file is the
+    largest key loaded before it (``prior_mark`` by earlier loads), in text order by code
+    point. While there is none, files are kept whole, NULL keys included; then a line is
+    kept only when its key is not NULL and sorts above the mark.
     """
-    keyed = lines.withColumn("_file", F.col(file_col))
-    files = keyed.groupBy("_file").agg(
-        F.min(landed_col).alias("_landed"), F.max(key_col).alias("_file_max"))
-    # One row per landed file; the number of files is bounded by the landing
-    # schedule, not by the data volume, so an unpartitioned window is safe here.
-    in_order = Window.orderBy("_landed", "_file")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # A target that holds rows but no key (the first file had only NULL keys) has
-    # a NULL mark, against which no key compares greater: nothing loads after it.
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    if prior_rows > 0:
-        frozen = F.lit(prior_mark is None)
-    else:
-        frozen = F.first("_file_max").over(whole).isNull()
-    files = files.select(
-        "_file", "_landed",
-        F.greatest(F.lit(prior_mark).cast("string"), F.max("_file_max").over(earlier)).alias("_mark"),
-        ((F.row_number().over(in_order) == 1) & F.lit(prior_rows == 0)).alias("_into_empty"),
-        frozen.alias("_frozen"))
-    files = checkpointed(files)
-    marked = keyed.join(files, "_file", "inner")
-    key = F.col(key_col)
-    keep = F.col("_into_empty") | (~F.col("_frozen") & key.isNotNull() & (key > F.col("_mark")))
-    flagged = marked.withColumn("_appended", F.coalesce(keep, F.lit(False))).drop("_into_empty", "_landed", "_frozen")
-    return AppendPlan(flagged, files.drop("_into_empty", "_frozen"))
+    keyed = lines.withColumns({"_file": F.col(file_col), "_landed": F.col(landed_col)})
+    files = checkpointed(_marks(keyed.groupBy(*FILE).agg(F.max(key_col).alias("_file_max")), prior_mark))
+    keep = F.col("_mark").isNull() | F.coalesce(F.col(key_col) > F.col("_mark"), F.lit(False))
+    return AppendPlan(keyed.join(files, FILE).withColumn("_appended", keep), files)
 
 
 def first_seen_plan(lines: DataFrame, *, file_col: str, landed_col: str, key_col: str,

@@ -9,7 +9,6 @@ functions perform the load into a :class:`~tillhouse.sources.tables.Warehouse`.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +41,10 @@ def keyed_sales_lines(extract: DataFrame) -> DataFrame:
     return extract.withColumn("row_key", padded_row_key("order_number", "line_item"))
 
 
-def plan_sales_append(extract: DataFrame, prior_mark: str | None = None, prior_rows: int = 0) -> AppendPlan:
+def plan_sales_append(extract: DataFrame, prior_mark: str | None = None) -> AppendPlan:
     """Which extract lines a per-file high-water-mark append keeps (files in landing order)."""
     return high_water_mark_plan(keyed_sales_lines(extract), file_col="extract_file", landed_col="landed_at",
-                                key_col="row_key", prior_mark=prior_mark, prior_rows=prior_rows)
+                                key_col="row_key", prior_mark=prior_mark)
 
 
 def sales_incremental_load_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def load_sales_csvs(spark: SparkSession, paths: list[str]) -> DataFrame:
 def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """Append the not-yet-loaded extract files to ``bronze.pos_sales``; returns the per-file report.
 
-    The load log ``audit.sales_load_log`` holds one row per loaded file (its
+    The load log ``audit.sales_load_log`` holds one row per loaded file (its landing time,
     mark, lines and largest appended key), so the state in front of a load comes
     from that small table, never from a scan of the sales. The log is written after
     the lines, under the same load name. Lines of a load that broke off between the two
@@ -88,24 +87,23 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """
     for load in warehouse.loads("bronze", "pos_sales") - warehouse.loads("audit", "sales_load_log"):
         warehouse.remove_load("bronze", "pos_sales", load)
-    prior_mark, prior_rows = None, 0
-    pending = extract
+    prior_mark, pending, file = None, extract, ["extract_file", "landed_at"]
     if warehouse.exists("audit", "sales_load_log"):
         log = warehouse.read("audit", "sales_load_log")
-        state = log.agg(F.max("max_key").alias("m"), F.sum("rows_appended").alias("n")).first()
-        prior_mark, prior_rows = state["m"], int(state["n"] or 0)
-        pending = extract.join(log.select(F.col("extract_file")), "extract_file", "left_anti")
-    plan = plan_sales_append(pending, prior_mark, prior_rows)
-    files = sorted(r[0] for r in plan.files.select("_file").collect())
-    if not files:
+        prior_mark = log.agg(F.max("max_key")).first()[0]
+        pending = extract.join(log.select(*file), file, "left_anti")
+    plan = plan_sales_append(pending, prior_mark)
+    # The load is named for its files, so the same files make the same load.
+    n, content = plan.files.agg(F.count("*"), F.bit_xor(F.xxhash64("_file", "_landed"))).first()
+    if not n:
         return plan.file_report().limit(0)
-    load_id = "load-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    load_id = f"load-{n}-{content & (1 << 64) - 1:016x}"
     appended = plan.appended.select(*BRONZE_SALES_COLUMNS, "extract_file", "landed_at")
     warehouse.append_load("bronze", "pos_sales", appended, load_id)
     written = warehouse.read_load("bronze", "pos_sales", load_id) \
-        .groupBy("extract_file").agg(F.max("row_key").alias("max_key"))
+        .groupBy(*file).agg(F.max("row_key").alias("max_key"))
     report = (plan.file_report().withColumnRenamed("_file", "extract_file").withColumnRenamed("_landed", "landed_at")
-              .withColumnRenamed("_mark", "mark").join(written, "extract_file", "left"))
+              .withColumnRenamed("_mark", "mark").join(written, file, "left"))
     report = checkpointed(report)
     warehouse.append_load("audit", "sales_load_log", report, load_id)
     return report
@@ -265,12 +263,17 @@ class CurrencyScrape:
     latest_failed: DataFrame
 
 
+def _newest_page(pages: DataFrame) -> DataFrame:
+    """The page fetched last; of several fetched at that time, the one with the least url."""
+    newest = latest_row(pages, ["fetched_at"])
+    return newest.join(newest.agg(F.min("url").alias("url")), "url", "left_semi")
+
+
 def scrape_currency_pages(pages: DataFrame) -> CurrencyScrape:
     """Text records of the currency table on the latest successfully fetched page."""
     ok, _ = status_gate(pages)
-    latest_ok = latest_row(ok, ["fetched_at", "url"])
-    cells = html_table_rows(latest_ok, "html", CURRENCY_TABLE_CLASS, CURRENCY_HEADERS)
-    latest_any = latest_row(pages, ["fetched_at", "url"]).filter(~F.col("status").eqNullSafe(200))
+    cells = html_table_rows(_newest_page(ok), "html", CURRENCY_TABLE_CLASS, CURRENCY_HEADERS)
+    latest_any = _newest_page(pages).filter(~F.col("status").eqNullSafe(200))
     return CurrencyScrape(cells.filter(~F.col("_ragged")).select(*CURRENCY_TEXT_COLUMNS),
                           cells.filter(F.col("_ragged")).select("_row_pos", *CURRENCY_TEXT_COLUMNS),
                           latest_any.select("url", "status", "fetched_at"))

@@ -1,6 +1,6 @@
 -- Text records of the currency table on the latest status-200 page; ragged rows left out.
 WITH latest AS (
-    SELECT html FROM fin_currency_pages WHERE status = 200 ORDER BY fetched_at DESC, url DESC LIMIT 1
+    SELECT html FROM fin_currency_pages WHERE status = 200 ORDER BY fetched_at DESC, url LIMIT 1
 ), tbl AS (
     SELECT regexp_extract(html, '(?is)<table\b[^>]*\bclass\s*=\s*["'']ui celled striped inverted grey table["''][^>]*>(.*?)</table>', 1) AS t
     FROM latest
