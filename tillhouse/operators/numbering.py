@@ -9,10 +9,13 @@ per-partition counts, one row per partition, reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import By, sort_columns
+from tillhouse.operators.joins import checkpointed
+from tillhouse.operators.ordering import By, asc, sort_columns
 from tillhouse.session import shared_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the record position in the low 33 bits
@@ -62,3 +65,24 @@ def number_rows(df: DataFrame, order: list[By], name: str, start: int = 1,
     return tagged.select(
         (offset.cast("long") + position + F.lit(start)).cast("long").alias(name),
         *[F.col(c) for c in df.columns])
+
+
+def lasting_keys(rows: DataFrame, held: DataFrame, key: str, identity: list[str], largest: int) -> DataFrame:
+    """The key in ``held`` for each row of ``rows`` that is there already, and a new one for each other row.
+
+    Returns ``key`` (as in ``rows``), ``lasting`` and ``version``. Rows are the same when all columns of ``identity``
+    are equal, NULL equal to NULL; of several such rows, the first by ``key`` gets the
+    smallest key held. New keys follow on ``largest``, in the order of ``key``. ``version`` is the
+    smallest lasting key of rows that are the same.
+    """
+    def nth(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.withColumn("_nth", F.row_number().over(Window.partitionBy(*names).orderBy(key)))
+
+    old = nth(held.select(key, *identity), identity).select(
+        F.col(key).alias("lasting"), F.col("_nth").alias("_held_nth"), *[F.col(c).alias(f"_held_{c}") for c in identity])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in identity], F.col("_nth") == F.col("_held_nth"))
+    matched = checkpointed(nth(rows.select(key, *identity), identity).join(old, same, "left").select(key, "lasting", *identity))
+    unseen = matched.filter("lasting is null").drop("lasting")
+    new = number_rows(unseen, asc(key), "lasting", start=largest + 1)
+    return matched.filter("lasting is not null").unionByName(new).select(
+        key, "lasting", F.min("lasting").over(Window.partitionBy(*identity)).alias("version"))
