@@ -81,3 +81,33 @@ def test_a_table_can_be_rewritten_from_itself(spark, tmp_path):
     warehouse.append("silver", "t", spark.range(1))
     assert sorted(r["id"] for r in warehouse.read("silver", "t").collect()) == [0, 1, 2]
     assert not warehouse.exists("silver", "other") and warehouse.count("silver", "other") == 0
+
+
+def test_a_refresh_that_breaks_off_loses_no_table(spark, tmp_path, monkeypatch):
+    """Every statement of a refresh in turn is the last one that runs."""
+    run, table = type(spark).sql, spark.range(3)
+    for steps in range(12):
+        w = Warehouse(spark, str(tmp_path / f"wh{steps}"))
+        w.overwrite("bronze", "t", table)
+        left = [steps]
+
+        def sql(self, text, *args, **kwargs):
+            if text.startswith(("ALTER", "DROP")):
+                if not left[0]:
+                    raise RuntimeError("broken off")
+                left[0] -= 1
+            return run(self, text, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", sql)
+        try:
+            w.overwrite("bronze", "t", spark.range(5))
+            done = True
+        except RuntimeError:
+            done = False
+        monkeypatch.setattr(type(spark), "sql", run)
+        assert w.exists("bronze", "t") and w.count("bronze", "t") in ((5,) if done else (3, 5))
+        w.overwrite("bronze", "t", spark.range(7))
+        assert w.count("bronze", "t") == 7
+        if done:
+            break
+    assert done

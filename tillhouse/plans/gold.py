@@ -346,6 +346,11 @@ class StarSchema:
         return self.fact_wide.select(*FACT_COLUMNS)
 
 
+def order_month(day: str = "order_date") -> Column:
+    """The month by which the point-in-time fact is stored."""
+    return F.date_format(day, "yyyy-MM")
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed tables
 # ---------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from tillhouse.plans import silver as S
 from tillhouse.plans.audit import row_counts
 from tillhouse.plans.gold import (
     DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_RATE_COLUMNS, DIM_STORE_COLUMNS, StarSchema,
+    order_month,
 )
 from tillhouse.schemas import (
     BRONZE_SALES_COLUMNS, CATEGORY_COLUMNS, CURRENCY_TEXT_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS,
@@ -33,6 +34,7 @@ from tillhouse.session import run_dir
 from tillhouse.sources.csv_files import load_csv_by_position, write_csv
 from tillhouse.sources.documents import status_gate
 from tillhouse.sources.landed import LANDED_TABLES, Landed
+from tillhouse.sources.releases import Releases
 from tillhouse.sources.tables import Warehouse
 
 RUN_LOG_DDL = ("run_id string, layer string, step string, state string, started timestamp_ntz, "
@@ -246,29 +248,40 @@ class StoredSilverStar(StarSchema):
         })
 
 
-def run_gold(warehouse: Warehouse, log: RunLog, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
-    """Build the dimensions and both facts together and publish them as gold tables and views.
+def publish_gold(releases: Releases, star: StarSchema, log: RunLog) -> DataFrame:
+    """Build the dimensions and both facts together and publish them as one release.
 
     ``fact_sales`` repeats the sales of customers with several versions, as established
-    reports expect; ``fact_sales_point_in_time`` has one row per sale. The row counts
-    returned cover the four dimensions and ``fact_sales``.
+    reports expect; ``fact_sales_point_in_time`` has one row per sale. Readers see all tables of the release
+    at once, or those of the one before if a step fails. The row counts returned cover the four
+    dimensions and ``fact_sales``.
     """
-    star = StoredSilverStar(warehouse, as_of)
     builds = {
         "dim_products": lambda: star.dim_products.select(*DIM_PRODUCT_COLUMNS),
         "dim_customers": lambda: star.dim_customers.select(*DIM_CUSTOMER_COLUMNS),
         "dim_exchangerates": lambda: star.dim_exchangerates.select(*DIM_RATE_COLUMNS),
         "dim_stores": lambda: star.dim_stores.select(*DIM_STORE_COLUMNS),
-        "fact_sales": star.fact_sales,
-        "fact_sales_point_in_time": star.fact_sales_point_in_time,
+        "fact_sales_point_in_time": lambda: star.fact_sales_point_in_time(),
+        "fact_sales": lambda: star.fact_sales(),
     }
+    release = releases.next()
     for table, build in builds.items():
         with log.step("gold", table):
-            warehouse.overwrite("gold", table, build())
-    with log.step("gold", "publish_views"):
-        for table in builds:
-            warehouse.read("gold", table).createOrReplaceTempView(table)
-    return row_counts({t: warehouse.read("gold", t) for t in GOLD_TABLES}, layer="gold")
+            releases.write(release, table, build(), part=order_month() if table == "fact_sales_point_in_time" else None)
+    with log.step("gold", "publish") as notes:
+        loads = releases.loads_covered("pos_sales") if releases.warehouse.exists("bronze", "pos_sales") else None
+        releases.publish(release, list(builds), kept=loads)
+        notes.append(f"release {release}")
+    return releases.row_counts(GOLD_TABLES).select(F.lit("gold").alias("layer"), "table_name", "row_count")
+
+
+def run_gold(warehouse: Warehouse, log: RunLog, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+    """Publish the star schema of the warehouse's silver tables, and name its tables in this session."""
+    releases = Releases(warehouse)
+    counts = publish_gold(releases, StoredSilverStar(warehouse, as_of), log)
+    for table in [*GOLD_TABLES, "fact_sales_point_in_time"]:
+        releases.read(table).createOrReplaceTempView(table)
+    return counts
 
 
 # ---------------------------------------------------------------------------
