@@ -36,3 +36,10 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, smallest):
     plan = physical_plan(checks.doubled_state_code_check_query(spark, smallest))
     assert "ReadSchema: struct<state_code:string>" in plan
     assert "IsNotNull(state_code)" in plan
+
+
+def test_reports_do_not_shuffle_the_sales_by_product(spark, smallest):
+    """The plan broadcasts the product lookup from the start, whatever is known at run time."""
+    for query in (reports.product_performance_query, reports.net_returns_query):
+        initial = physical_plan(query(spark, smallest))
+        assert "_p_key" in initial and "hashpartitioning(product_key" not in initial and "hashpartitioning(_p_key" not in initial

@@ -10,3 +10,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     from tillhouse.session import shared_dir
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Unlike a checkpoint it comes with its size, so a join knows from the start whether it is small enough to broadcast.
+    """
+    from tillhouse.session import run_dir
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

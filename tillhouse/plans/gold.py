@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import norm_code, norm_text
-from tillhouse.operators.joins import checkpointed
+from tillhouse.operators.joins import checkpointed, written
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ordering import By, asc
 from tillhouse.plans import silver as S
@@ -251,11 +251,14 @@ class StarSchema:
               if keep_business_keys else []))
 
     def _product_pick(self) -> DataFrame:
-        """Per business product key, the dimension row with the smallest surrogate key."""
+        """Per business product key, the dimension row with the smallest surrogate key.
+
+        It is written first, so that its size is known when the join with the sales is planned.
+        """
         attrs = ["product_surrogate_key", "unit_cost_usd", "unit_price_usd", "gross_margin", "product_name",
                  "category_name", "price_band", "is_seasonal"]
         picked = self.dim_products.groupBy("product_key").agg(F.min(F.struct(*attrs)).alias("_p"))
-        return picked.select(F.col("product_key").alias("_p_key"), *[F.col(f"_p.{a}").alias(a) for a in attrs])
+        return written(picked.select(F.col("product_key").alias("_p_key"), *[F.col(f"_p.{a}").alias(a) for a in attrs]), "product-lookup")
 
     def _rate_pick(self) -> DataFrame:
         """Per currency (ignoring case and trailing spaces) and date, the smallest surrogate key."""
