@@ -127,3 +127,36 @@ def load_line_history(warehouse, extract: DataFrame) -> DataFrame:
 def sales_line_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every order line, with the time it was valid."""
     return load_line_history(new_warehouse(spark), Landed(spark, source_dir).pos_sales_extract).drop("extract_file")
+
+
+# ---------------------------------------------------------------------------
+# How reported months changed afterwards
+# ---------------------------------------------------------------------------
+
+
+def revenue_restatement(versions: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and revenue of each order month in the reports of later months, where they differ from the report before.
+
+    The report of a month covers the versions valid when it ends. So a version counts from the
+    month it became valid and is taken off in the month it stopped; no report is
+    computed by itself. Lines without a price or quantity add no revenue.
+    """
+    valued = versions.join(products.select("product_key", "unit_price_usd"), "product_key", "left").select(
+        F.trunc("order_date", "month").alias("order_month"), "valid_from", "valid_to",
+        F.coalesce(F.col("quantity") * F.col("unit_price_usd"), F.lit(0)).cast(MONEY).alias("revenue"))
+
+    def counted(since: str, sign: int) -> DataFrame:
+        return valued.filter(F.col(since).isNotNull()).groupBy("order_month", F.to_date(F.date_trunc("month", since)).alias("report_month")).agg(
+            (F.count("*") * sign).alias("lines"), (F.sum("revenue") * sign).cast(MONEY).alias("revenue"))
+
+    changes = counted("valid_from", 1).unionByName(counted("valid_to", -1)).groupBy("order_month", "report_month").agg(
+        F.sum("lines").alias("lines_change"), F.sum("revenue").cast(MONEY).alias("change_usd"))
+    so_far = Window.partitionBy("order_month").orderBy("report_month")
+    return changes.filter("lines_change <> 0 or change_usd <> 0").select(
+        "order_month", "report_month", F.sum("lines_change").over(so_far).alias("lines"),
+        F.sum("change_usd").over(so_far).cast(MONEY).alias("revenue_usd"), "lines_change", "change_usd")
+
+
+def revenue_restatement_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's reported revenue changed afterwards through late and amended sales lines."""
+    return revenue_restatement(line_versions(Landed(spark, source_dir).pos_sales_extract), StarSchema(spark, source_dir).silver_products)
