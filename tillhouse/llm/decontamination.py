@@ -24,7 +24,7 @@ SEED_WORDS = 5
 COVERAGE = 0.5
 # Words of benchmark items sent to all executors at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 2_000_000
-# Pairs of equal seeds tiled together, to bound memory for texts that repeat themselves.
+# Pairs of equal seeds joined into matches at once, to bound memory for texts that repeat themselves.
 PAIRS_AT_ONCE = 1_000_000
 
 SCHEMA = "doc_id long, item_id long, matched_words int, item_words int, coverage double"
@@ -40,27 +40,29 @@ def _running(words: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items with their seeds in ascending order of hash."""
+    """Benchmark items with their seeds in ascending order of hash.
+
+    ``starts`` tells where each item begins in the words of all items (one more than items),
+    ``places`` where each seed does.
+    """
 
     ids: list
-    words: list[np.ndarray]
+    starts: np.ndarray
     seeds: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
+    places: np.ndarray
     near: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: list) -> Items:
-        words, rows = word_hashes(*text_bytes(pa.array(texts, pa.string())))
-        words = [words[a:b] for a, b in zip(rows[:-1], rows[1:])]
-        runs = [_running(w, SEED_WORDS) for w in words]
-        item = np.repeat(np.arange(len(ids)), [len(r) for r in runs])
-        place = np.concatenate([np.arange(len(r)) for r in runs] or [np.zeros(0, dtype=np.int64)])
-        seeds = np.concatenate(runs) if runs else np.zeros(0, dtype=np.uint64)
-        order = np.lexsort((place, item, seeds))
+        words, starts = word_hashes(*text_bytes(pa.array(texts, pa.string())))
+        seeds = _running(words, SEED_WORDS)
+        places = np.arange(len(seeds))
+        inside = places + SEED_WORDS <= starts[np.searchsorted(starts, places, "right")]
+        seeds, places = seeds[inside], places[inside]
+        order = np.argsort(seeds, kind="stable")
         near = np.zeros(1 << 20, dtype=bool)  # a quick test that most runs of a text fail
         near[seeds >> np.uint64(44)] = True
-        return cls(ids, words, seeds[order], item[order], place[order], near)
+        return cls(ids, starts, seeds[order], places[order], near)
 
 
 def tiled(runs: list[tuple[int, int, int]], covered_text: dict, covered_item: np.ndarray) -> None:
@@ -85,13 +87,54 @@ def tiled(runs: list[tuple[int, int, int]], covered_text: dict, covered_item: np
                 heapq.heappush(heap, (-part[0], *part[1:]))
 
 
-def _matches(place: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
-    """Join seeds that follow one another in both texts into matches (length, place, other)."""
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each range, one range after another."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _joined(place: np.ndarray, other: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join rows of ``seeds`` equal seeds that follow one another in both texts."""
     order = np.lexsort((place, place - other))
-    place, other = place[order], other[order]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(other) != 1)]))
-    length = np.diff(np.append(new, len(place))) + SEED_WORDS - 1
-    return list(zip(length.tolist(), place[new].tolist(), other[new].tolist()))
+    place, other, seeds = place[order], other[order], seeds[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(place) != seeds[:-1]) | (np.diff(other) != seeds[:-1])]))
+    return place[new], other[new], np.add.reduceat(seeds, new)
+
+
+def _matches(other: np.ndarray, first: np.ndarray, count: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int]]:
+    """All matches (length, start in text, start in item) of an item.
+
+    Its seeds at ``other`` stand in the text at ``places[first:first + count]``.
+    """
+    parts = []
+    for part in np.split(np.arange(len(other)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS_AT_ONCE)) + 1):
+        place = places[_ranges(first[part], count[part])]
+        parts.append(_joined(place, np.repeat(other[part], count[part]), np.ones(len(place), dtype=np.int64)))
+    place, other, seeds = parts[0] if len(parts) == 1 else _joined(*(np.concatenate(x) for x in zip(*parts)))
+    return list(zip((seeds + SEED_WORDS - 1).tolist(), place.tolist(), other.tolist()))
+
+
+def _covered(runs: np.ndarray, places: np.ndarray, bench: Items, coverage: float) -> Iterator[tuple[int, int, int]]:
+    """Items (number, words covered, words) of which a text with the seeds ``runs`` at ``places`` holds enough."""
+    order = np.argsort(runs, kind="stable")
+    places = places[order]
+    runs, first, count = np.unique(runs[order], return_index=True, return_counts=True)
+    low = np.searchsorted(bench.seeds, runs, "left")
+    equal = np.searchsorted(bench.seeds, runs, "right") - low
+    at, run = bench.places[_ranges(low, equal)], np.repeat(np.arange(len(runs)), equal)
+    order = np.argsort(at)
+    at, run = at[order], run[order]
+    # Tiles cover no more of an item than all its seeds that stand in the text.
+    item = np.searchsorted(bench.starts, at, "right") - 1
+    new = np.flatnonzero(np.diff(item, prepend=-1))
+    most = np.add.reduceat(np.minimum(np.diff(at, append=at[-1] + SEED_WORDS), SEED_WORDS), new)
+    for start, end, bound in zip(new, np.append(new[1:], len(at)), most):
+        k = item[start]
+        words = int(bench.starts[k + 1] - bench.starts[k])
+        if bound >= coverage * words:
+            marks, own = np.zeros(words, dtype=bool), run[start:end]
+            tiled(_matches(at[start:end] - bench.starts[k], first[own], count[own], places), {}, marks)
+            if marks.mean() >= coverage:
+                yield int(k), int(marks.sum()), words
 
 
 def _tile_batches(items, coverage: float) -> Callable:
@@ -101,29 +144,15 @@ def _tile_batches(items, coverage: float) -> Callable:
             words, rows = word_hashes(*text_bytes(batch.column(1)))
             runs = _running(words, SEED_WORDS)
             at = np.flatnonzero(bench.near[runs >> np.uint64(44)])
-            at = at[np.isin(runs[at], bench.seeds)]
+            at = at[np.searchsorted(bench.seeds, runs[at], "left") < np.searchsorted(bench.seeds, runs[at], "right")]
             doc = np.searchsorted(rows, at, "right") - 1
             inside = at + SEED_WORDS <= rows[doc + 1]
             at, doc = at[inside], doc[inside]
-            first = np.searchsorted(bench.seeds, runs[at], "left")
-            count = np.searchsorted(bench.seeds, runs[at], "right") - first
             found = []
             for i in np.unique(doc):
-                own = slice(*np.searchsorted(doc, [i, i + 1]))
-                state: dict[int, tuple] = {}
-                cuts = np.flatnonzero(np.diff(np.cumsum(count[own]) // PAIRS_AT_ONCE)) + 1
-                for part in np.split(np.arange(own.start, own.stop), cuts):
-                    pair = np.repeat(first[part] - np.cumsum(count[part]) + count[part], count[part])
-                    pair += np.arange(len(pair))
-                    place, item, other = np.repeat(at[part], count[part]), bench.item[pair], bench.place[pair]
-                    for k in np.unique(item):
-                        mine = item == k
-                        text, marks = state.setdefault(k, ({}, np.zeros(len(bench.words[k]), dtype=bool)))
-                        tiled(_matches(place[mine], other[mine]), text, marks)
-                for k, (_, marks) in state.items():
-                    if marks.mean() >= coverage:
-                        found.append((batch.column(0)[int(i)].as_py(), bench.ids[k], int(marks.sum()), len(marks),
-                                      float(marks.mean())))
+                own = at[slice(*np.searchsorted(doc, [i, i + 1]))]
+                for k, covered, size in _covered(runs[own], own, bench, coverage):
+                    found.append((batch.column(0)[int(i)].as_py(), bench.ids[k], covered, size, covered / size))
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in found], t) for c, t in enumerate(types)],
                                              names=[f.split()[0] for f in SCHEMA.split(", ")])
@@ -151,7 +180,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     for row in benchmark.select("item_id", "text").filter("text is not null").toLocalIterator():
         ids.append(row["item_id"])
         texts.append(row["text"])
-        held += row["text"].count(" ") + 1
+        held += len(row["text"].split())
         if held >= BLOCK_WORDS:
             found, ids, texts, held = block(), [], [], 0
     return block() if ids or found is None else found
