@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tillhouse.llm import neighbours
 from tillhouse.llm.neighbours import nearest
@@ -30,6 +31,24 @@ def test_recall_scores_and_ties(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("lengths", ["equal", "first 10 times longer", "first 100 times longer", "log-normal"])
+def test_recall_for_vectors_of_any_length(lengths):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "log-normal":
+        vectors *= draw.lognormal(size=(4000, 1))
+    elif lengths != "equal":
+        vectors[0] *= int(lengths.split()[1])
+    queries, bands = vectors[7::20], neighbours.length_bands(vectors)
+    found = neighbours.search_bands([(neighbours.build(vectors[b].astype(np.float32)), vectors[b]) for b in bands], queries)
+    best, hits = np.argsort(-(queries @ vectors.T), axis=1)[:, :20], 0
+    for near, expected in zip(found, best):
+        scored = sorted((-s, i) for band, nodes, score in near for s, i in zip(score, bands[band][nodes]))[:20]
+        hits += len({i for _, i in scored} & set(expected))
+    assert hits >= 0.93 * best.size
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.5, 0.0], 0), (2, [1.0, 0.0], 0)], COLUMNS)
     assert [tuple(r) for r in nearest(few, few.filter("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 2, 1.0), (0, 2, 1, 0.5)]

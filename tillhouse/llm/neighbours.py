@@ -7,6 +7,10 @@ its top level down, many at once, and the shards' results are merged.
 One more coordinate lifts all vectors to the same length, so that the largest inner product
 is also the smallest distance and the graph can be built by distance. Equal vectors share
 a node.
+
+Walks start from the most central vector. Vectors of very different length would blur one
+another's distances, so a shard has a graph for each band of lengths, searched from the
+longest band down; a query leaves out bands whose vectors are too short to matter to it.
 """
 
 from __future__ import annotations
@@ -122,13 +126,15 @@ def build(vectors: np.ndarray) -> Graph:
     lifted = np.concatenate([vectors, np.sqrt(np.maximum(square.max() - square, 0))[:, None]], axis=1).astype(np.float32)
     draw = np.random.default_rng(0)
     top = (-np.log(1 - draw.random(len(vectors))) / np.log(LINKS)).astype(int)
-    top[0] = top.max()
+    entry = int((lifted @ lifted.mean(axis=0)).argmax())
+    top[entry] = top.max()
     graph = Graph(lifted, [np.full((len(vectors), 2 * LINKS if level == 0 else LINKS), -1, dtype=np.int64)
-                           for level in range(top[0] + 1)], 0)
+                           for level in range(top[entry] + 1)], entry)
+    turn = np.concatenate([[entry], np.delete(np.arange(len(vectors)), entry)])
     at = 1
     while at < len(vectors):
-        batch = np.arange(at, min(len(vectors), at + min(at, TOGETHER)))
-        for level in range(top[0], -1, -1):
+        batch = turn[at:at + min(at, TOGETHER)]
+        for level in range(top[entry], -1, -1):
             nodes = batch[top[batch] >= level]
             if not len(nodes):
                 continue
@@ -139,14 +145,49 @@ def build(vectors: np.ndarray) -> Graph:
             close = np.concatenate([close, among], axis=1)
             order = np.argsort(-close, axis=1, kind="stable")[:, :BUILD_WIDTH]
             graph.link(nodes, np.take_along_axis(found, order, 1), np.take_along_axis(close, order, 1), level)
-        at = batch[-1] + 1
+        at += len(batch)
     return graph
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=1)  # squares of very long or short vectors would leave the range of numbers
+
+
+def length_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows of vectors whose lengths differ by a factor of two at most, longest first."""
+    length = np.log2(_lengths(vectors))
+    band = (length.max() - length).astype(int)
+    return [np.flatnonzero(band == k) for k in np.unique(band)]
+
+
+def search_bands(bands: list[tuple[Graph, np.ndarray]], queries: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+    """For each query (band, nodes, scores) of the nearest vectors found in each band that can matter to it.
+
+    A band can't when K vectors of longer bands are nearer than its longest could be.
+    """
+    found: list[list] = [[] for _ in queries]
+    size, least = _lengths(queries), np.full(len(queries), -np.inf)
+    lifted = np.pad(queries, ((0, 0), (0, 1))).astype(np.float32)
+    for k, (graph, vectors) in enumerate(bands):
+        open_to = np.flatnonzero(size * _lengths(vectors).max() >= least)
+        for start in range(0, len(open_to), TOGETHER):
+            part = open_to[start:start + TOGETHER]
+            for i, nodes in zip(part, graph.search(lifted[part], graph.descend(lifted[part], 0), 0, SEARCH_WIDTH)[0]):
+                nodes = nodes[nodes >= 0]
+                found[i].append((k, nodes, vectors[nodes] @ queries[i]))
+                scores = np.concatenate([score for _, _, score in found[i]])
+                if len(scores) > K:  # one of them may be the query itself
+                    least[i] = np.partition(scores, -K - 1)[-K - 1]
+    return found
+
+
 def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("first")
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-    held = pickle.dumps((build(vectors.astype(np.float32)), vectors, [np.sort(x) for x in rows["ids"]]), protocol=5)
+    bands = length_bands(vectors)
+    graphs = [(build(vectors[band].astype(np.float32)), vectors[band]) for band in bands]
+    ids = [np.sort(x) for x in rows["ids"]]
+    held = pickle.dumps((graphs, [[ids[i] for i in band] for band in bands]), protocol=5)
     return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "index": [held]})
 
 
@@ -154,17 +195,11 @@ def _search_shard(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     out: list[tuple] = []
     if index.empty or queries.empty:
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype({"score": float})
-    graph, vectors, ids = pickle.loads(index["index"].iloc[0])
+    graphs, ids = pickle.loads(index["index"].iloc[0])
     wanted = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-    lifted = np.pad(wanted, ((0, 0), (0, 1))).astype(np.float32)
-    for start in range(0, len(wanted), TOGETHER):
-        part = slice(start, start + TOGETHER)
-        found = graph.search(lifted[part], graph.descend(lifted[part], 0), 0, SEARCH_WIDTH)[0]
-        for query_id, query, nodes in zip(queries["query_id"].iloc[part], wanted[part], found):
-            nodes = nodes[nodes >= 0]
-            score = vectors[nodes] @ query
-            near = [(-s, i) for s, node in zip(score, nodes) for i in ids[node] if i != query_id]
-            out += [(query_id, i, -s) for s, i in sorted(near)[:K]]
+    for query_id, found in zip(queries["query_id"], search_bands(graphs, wanted)):
+        near = [(-s, i) for band, nodes, score in found for s, node in zip(score, nodes) for i in ids[band][node] if i != query_id]
+        out += [(query_id, i, -s) for s, i in sorted(near)[:K]]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
