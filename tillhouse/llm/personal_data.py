@@ -103,7 +103,7 @@ def labelled_lines(n: int = 600) -> list[tuple[list[str], list[str]]]:
 
 
 def _shape(word: str) -> str:
-    word = re.sub(r"[^\W\d_]", "a", word[:40].strip(".,;:!?\"'"))
+    word = re.sub(r"[^\W\d_]", "a", word.strip(".,;:!?\"'"))
     return re.sub(r"[0-9]", "9", word)
 
 
@@ -112,8 +112,8 @@ def features(words: list[str], i: int) -> list[str]:
     shape = _shape(words[i])
     short = re.sub(r"(.)\1+", r"\1", shape)
     before = words[i - 1].lower().strip(".,;:!?\"'") if i else ""
-    return ["bias", f"shape={shape}", f"short={short}", f"before={before[:12]}",
-            f"shape-before={_shape(words[i - 1])[:20] if i else ''}", f"shape-after={_shape(words[i + 1])[:20] if i + 1 < len(words) else ''}"]
+    return ["bias", f"shape={shape}", f"short={short}", f"before={before}",
+            f"shape-before={_shape(words[i - 1]) if i else ''}", f"shape-after={_shape(words[i + 1]) if i + 1 < len(words) else ''}"]
 
 
 def _allowed(word: str) -> bool:
@@ -246,8 +246,14 @@ def _runs(text: str, known: list[tuple[int, int]]) -> Iterator[list[tuple[int, i
 
 
 def _neighbour(text: str, at: int, step: int) -> str:
-    """The word that ends before ``at`` or begins after it, as far as features look at it."""
-    piece = text[max(0, at - 60):at] if step < 0 else text[at:at + 60]
+    """The word that ends before ``at`` or begins after it."""
+    width, piece = 60, ""
+    while True:  # as far as needed to hold the whole word
+        piece = text[max(0, at - width):at] if step < 0 else text[at:at + width]
+        word = piece.strip()
+        if len(piece) < width or (word and _SPACE.search(piece.rstrip() if step < 0 else piece.lstrip())):
+            break
+        width *= 4
     if piece and not _SPACE.match(piece[-1] if step < 0 else piece[0]):
         words = _NAME.findall(piece)  # a separator: the name of a field may stand behind it
     else:
