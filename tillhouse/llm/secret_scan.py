@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and strings that look drawn at random.
 
-Two Markov models of characters are trained on labelled samples: random strings and
-ordinary identifiers. A long run of identifier characters, or a long stretch of it, counts
+Two Markov models of characters are trained on labelled samples: random strings, and
+ordinary identifiers made from the words of all texts. A long run of identifier characters, or a long stretch of it, counts
 as a secret when the first model explains it far better than the second, by the
 log-likelihood ratio. So a key is found at the end of a long path as well.
 """
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillhouse.llm.spans import digest, joined
@@ -21,8 +22,8 @@ from tillhouse.llm.storage import read_table
 from tillhouse.llm.words import small_batches
 
 KINDS = ("assign", "access", "hex", "random")
-# Documents whose words are the sample of ordinary identifiers: those with the smallest hashes of their ids.
-SAMPLE_DOCUMENTS = 1000
+# Weight of the words of all texts against the smoothing of the model of ordinary identifiers, in character pairs.
+PAIRS = 500_000
 # Log-likelihood ratio from which a run is a secret: odds of a million to one against chance.
 RATIO = 14.0
 SHORTEST_RUN = 20
@@ -34,7 +35,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST_RUN)
 _LETTERS_BEFORE = re.compile(r"[A-Za-z0-9]*+")
 _LETTERS_AFTER = re.compile(r"[A-Za-z0-9]*+=*+")
-_WORD = re.compile(r"[A-Za-z][A-Za-z0-9]+")
+# Letters and digits as they are, everything else 0.
+_WORD_CODES = np.array([i if i < 128 and chr(i).isalnum() else 0 for i in range(256)], dtype=np.uint8)
 
 # Alphabets that keys and tokens are commonly drawn from.
 _ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -57,31 +59,75 @@ def random_samples(n: int = 3000) -> list[str]:
     return ["".join(draw.choices(draw.choice(_ALPHABETS), k=draw.randrange(20, 65))) for _ in range(n)]
 
 
-def identifier_samples(texts: list[str]) -> list[str]:
-    """Identifiers as people write them, from the words of texts: alone, joined, numbered and dated."""
-    draw, out = random.Random(11), ["the_quick_brown_fox", "2024-01-31", "index.html"]
-    for text in texts:
-        for _, start, end in pattern_spans(text):
-            text = text[:start] + " " * (end - start) + text[end:]
-        words = _WORD.findall(text)
-        for a, b in zip(words[::2], words[1::2]):
-            joint = draw.choice(("_", "-", "/", "", ""))
-            number = draw.choice(("", "", "", f"{joint}{draw.randrange(2030)}"))
-            out.append((a + joint + (b if joint else b.title()) + number) if draw.random() < 0.3 else a)
-            if draw.random() < 0.1:
-                out.append(draw.choice((a.upper(), "=" * 24, "-" * 24, "_" * 24, "1234567890" * 3)))
+def letter_pairs(texts: pa.Array) -> np.ndarray:
+    """How often each character follows each other in the words of texts, with 0 for both ends of a word.
+
+    Words are runs of letters and digits that begin with a letter. Those long enough to be judged
+    themselves do not count.
+    """
+    text = "\0".join(["", *pc.fill_null(texts, "").to_pylist(), ""]).encode()
+    codes = _WORD_CODES[np.frombuffer(text, dtype=np.uint8)]
+    inside = codes > 0
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1, np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    other = (ends - starts < 2) | (ends - starts >= SHORTEST_RUN) | (codes[starts] < ord("A"))
+    change = np.zeros(len(codes) + 1, dtype=np.int8)
+    change[starts[other]], change[ends[other]] = 1, -1
+    codes[np.cumsum(change[:-1], dtype=np.int8) > 0] = 0
+    return np.bincount(codes[:-1].astype(np.int16) * 128 + codes[1:], minlength=128 * 128)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(128 * 128, dtype=np.int64)
+    for batch in small_batches(batches, 0):
+        counts += letter_pairs(batch.column(0))
+    pairs = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(counts[pairs])], names=["pair", "n"])
+
+
+def identifier_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Character pairs of identifiers as people write them from words: alone, joined, numbered, in capitals.
+
+    ``pairs`` comes from ``letter_pairs``. Large counts are scaled down to PAIRS, so that a pair
+    never seen weighs the same whatever the number of texts.
+    """
+    pairs = pairs.reshape(128, 128).astype(float)
+    pairs[0, 0] = 0
+    pairs *= min(1.0, PAIRS / max(1.0, pairs.sum()))
+    first, last, words = pairs[0].copy(), pairs[:, 0].copy(), pairs[0].sum()
+    upper, lower, digits = slice(65, 91), slice(97, 123), slice(48, 58)
+    out = pairs.copy()
+    for joint in map(ord, "_-/"):
+        out[:, joint] += 0.06 * last
+        out[joint] += 0.06 * first
+        out[joint, digits] += 0.002 * words
+        out[digits, joint] += 0.001 * words
+        out[joint, joint] += 0.2 * words
+    capital = np.zeros(128)
+    capital[upper] = first[upper] + first[lower]
+    out += 0.12 * np.outer(last, capital) / max(1.0, words)
+    out[:, digits] += 0.003 * last[:, None]
+    out[digits, digits] += 0.002 * words
+    out[upper, upper] += 0.02 * pairs[lower, lower]
+    out[ord("="), ord("=")] += 0.2 * words
+    for a, b in zip("1234567890", "2345678901"):
+        out[ord(a), ord(b)] += 0.03 * words
     return out
 
 
-def _transitions(samples: list[str]) -> np.ndarray:
+def string_pairs(samples: list[str]) -> np.ndarray:
+    """How often each character follows each other in sample strings."""
+    text = np.frombuffer("\0".join(samples).encode("ascii"), dtype=np.uint8).astype(np.int64)
+    return np.bincount(text[:-1] * 128 + text[1:], minlength=128 * 128).reshape(128, 128)
+
+
+def _transitions(pairs: np.ndarray) -> np.ndarray:
     """Log probabilities of each character after each other, smoothed."""
-    text = np.frombuffer("\0".join(samples).encode("ascii", "replace"), dtype=np.uint8)
-    counts = np.bincount(text[:-1].astype(np.int64) * 128 + text[1:], minlength=128 * 128).reshape(128, 128) + 0.05
+    counts = pairs + 0.05
     counts[:, 0] = 0.05
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def fit_ratio(randoms: list[str], ordinary: list[str]) -> np.ndarray:
+def fit_ratio(randoms: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """How much each pair of characters speaks for a random string, as a table of log ratios."""
     return _transitions(randoms) - _transitions(ordinary)
 
@@ -142,7 +188,7 @@ def _scan_batches(ratio) -> Callable:
     return scan
 
 
-def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in the whole texts of ``docs`` (doc_id, text), one row per document.
 
     Kinds are ``assign`` (a value given to a password, secret, token or key), ``access``
@@ -151,14 +197,14 @@ def find_secrets(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> D
     of the first three, ``base_sha256`` (digest of their places) and ``spans``: kind:start:end
     of all findings in code points, end exclusive, by start.
 
-    Null texts count as empty. Repeated rows stay repeated. Other columns are ignored. The
-    sample of ordinary identifiers comes from at most ``sample_documents`` documents.
+    Null texts count as empty. Repeated rows stay repeated. Other columns are ignored. All
+    texts are read twice: once to count which characters follow one another in their words.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("text").distinct()
-    ordinary = identifier_samples(sorted(r[0] or "" for r in texts.collect()))
-    ratio = docs.sparkSession.sparkContext.broadcast(fit_ratio(random_samples(), ordinary))
+    pairs = np.zeros(128 * 128, dtype=np.int64)
+    for pair, n in docs.select("text").mapInArrow(_count_batches, "pair int, n long").groupBy("pair").agg(F.sum("n")).collect():
+        pairs[pair] = n
+    ratio = docs.sparkSession.sparkContext.broadcast(fit_ratio(string_pairs(random_samples()), identifier_pairs(pairs)))
     return docs.mapInArrow(_scan_batches(ratio), "doc_id long, n_assign long, n_access long, n_hex long, "
                                                  "base_sha256 string, spans string")
 
