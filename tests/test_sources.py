@@ -115,3 +115,17 @@ def test_a_file_without_a_needed_column_fails_the_load(spark, tmp_path):
     (tmp_path / "3.csv").write_text("a,b\n1,2\n")
     with pytest.raises(MissingColumns):
         load_csvs_by_header(spark, [str(tmp_path)], fields)
+
+
+def test_files_without_line_breaks_are_split_among_tasks(spark, tmp_path):
+    # made-up rows for the test
+    fields = [Field("a", "int"), Field("b", "string")]
+    (tmp_path / "1.csv").write_text("b,a\n" + "".join(f'"say ""{i}""",{i}.0\n' for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = load_csvs_by_header(spark, [str(tmp_path)], fields)
+        assert rows.rdd.getNumPartitions() > 1
+        assert rows.distinct().count() == 20_000 and rows.filter("b = concat('say \"', a, '\"')").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
