@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tillhouse.plans.audit import sales_duplicate_row_keys_query
+from tillhouse.plans.audit import sales_amendments_query, sales_duplicate_row_keys_query
 
 DDL = ("extract_file string, landed_at timestamp_ntz, order_number bigint, line_item int, order_date date, delivery_date date, "
        "customer_key bigint, store_key bigint, product_key bigint, quantity int, currency_code string")
@@ -25,9 +25,11 @@ def landed(spark, tmp_path_factory):
 def test_repeated_and_amended_lines(spark, landed):
     assert sorted(map(tuple, sales_duplicate_row_keys_query(spark, landed).collect())) == [
         (1, 1, 2, 2, True), (2, 1, 3, 3, False), (3, 1, 2, 1, False)]
+    assert sorted(map(tuple, sales_amendments_query(spark, landed).collect())) == [
+        (1, 1, 2, "sales_1.csv", "sales_2.csv", 1, False), (2, 1, 3, "sales_1.csv", "sales_3.csv", 3, True)]
 
 
-@pytest.mark.parametrize("query", [sales_duplicate_row_keys_query])
+@pytest.mark.parametrize("query", [sales_duplicate_row_keys_query, sales_amendments_query])
 def test_lines_are_not_multiplied_to_count_distinct_values(spark, landed, query):
     assert "Expand" not in query(spark, landed)._jdf.queryExecution().executedPlan().toString()
 
