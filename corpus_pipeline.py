@@ -17,7 +17,7 @@ from tillhouse.llm.mixing import mix_sizes, text_size
 from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.packing import pack_tokens
 from tillhouse.llm.quality import ACCEPT, fit_quality, score_quality
-from tillhouse.llm.storage import keep, read_table
+from tillhouse.llm.storage import keep, keep_last, read_table
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ordering import By
 
@@ -39,9 +39,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest doc_id, if any has one."""
     rows = _rows(docs)
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
-        F.col("doc_id").alias("row"), "component_id")
-    members = keep(groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row"), "members")
+
+    def grouped() -> DataFrame:
+        groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+            F.col("doc_id").alias("row"), "component_id")
+        return groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
+
+    # Sketches and shingles take more room than the texts, and nothing after this needs them.
+    members = keep_last(spark, grouped, "members")
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
     dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")

@@ -1,4 +1,7 @@
+import os
+
 import corpus_pipeline
+from tillhouse.session import shared_dir
 
 
 def test_stages_keep_the_columns_and_do_their_work(spark, smallest):
@@ -67,3 +70,14 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     tables(spark, tmp_path)
     docs = spark.createDataFrame([], COLUMNS)
     assert all(stage(spark, docs, str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_near_duplicates_leave_no_working_tables(spark, docs_of):
+    def folders():
+        return {f.rsplit("-", 1)[0] for f in set(os.listdir(root)) - before}
+
+    root = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    docs = docs_of([(i, " ".join(f"w{i // 2}x{j}" for j in range(30))) for i in range(10)])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2, 4, 6, 8]
+    assert {"rows", "members"} <= folders() and not {"sketches", "full-sets", "sets", "bands"} & folders()
