@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tillhouse.plans.bronze import plan_sales_append, sales_incremental_anti_join_query
+from tillhouse.plans.bronze import largest_row_keys, plan_sales_append, sales_incremental_anti_join_query
 from tillhouse.operators.incremental import first_seen_plan
 from tillhouse.plans.bronze import keyed_sales_lines
 from tillhouse.schemas import BRONZE_SALES_COLUMNS, SALES_EXTRACT_COLUMNS
@@ -147,3 +147,18 @@ def test_load_interrupted_before_its_log_is_redone_once(spark, tmp_path):
     assert w.count("audit", "sales_load_log") == 0
     load_sales_extracts(w, spark.createDataFrame(rows, EXTRACT_DDL))
     assert w.count("bronze", "pos_sales") == 2
+
+
+def test_largest_keys_compare_like_text(spark):
+    keys = [(9_999_999, 1), (10_000_000, 999), (5, 1000), (5, 2), (None, 3), (-5, 1)]
+    rows = [(f"sales_{i // 2}.csv", dt.datetime(2020, 1, 1), o, li, DAY, None, 7, 1, 9, 1, "USD") for i, (o, li) in enumerate(keys)]
+    lines = keyed_sales_lines(spark.createDataFrame(rows, EXTRACT_DDL))
+    found = {r["extract_file"]: r["row_key"] for r in largest_row_keys(lines).collect()}
+    assert found == {"sales_0.csv": "9999999_001", "sales_1.csv": "0000005_1000", "sales_2.csv": "-000005_001"}
+
+
+def test_lines_are_not_shuffled_to_meet_the_marks_of_their_files(spark, smallest, capsys):
+    extract = spark.read.parquet(f"{smallest}/pos_sales_extract.parquet")
+    plan_sales_append(extract).appended.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
