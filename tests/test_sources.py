@@ -129,3 +129,12 @@ def test_files_without_line_breaks_are_split_among_tasks(spark, tmp_path):
         assert rows.distinct().count() == 20_000 and rows.filter("b = concat('say \"', a, '\"')").count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_each_number_is_rewritten_once(spark, tmp_path):
+    # made-up rows for the test
+    fields = [Field("a", "int"), Field("b", "bigint"), Field("c", "date")]
+    (tmp_path / "1.csv").write_text('b,a,c\n12.00,7,2020-01-31\nNaN,NaN.0,NaN\n,"",\n12.00,7,2020-01-31\n')
+    rows = load_csvs_by_header(spark, [str(tmp_path)], fields)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2
+    assert sorted(map(tuple, rows.collect()), key=str) == [(7, 12, date(2020, 1, 31))] * 2 + [(None, None, None)] * 2

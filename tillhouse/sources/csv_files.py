sales_csv_load_by_header: rewrite each number of a sales file once

Symptom: Converting the text of sales files took most of the load's CPU time, far more than reading the files.
Evidence: Over 8.5 million lines the stage that reads and converts them took 103 CPU seconds. Its plan held the pattern that turns 12.0 into 12 twice for each number, once to compare the result with NaN and once to convert it.
Fix: The comparison with NaN is a nullif, for which Spark works the text out once. Values come out as before, also for NaN, NaN.0 and empty fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2629 -> 1372 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 11.37 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 14574 -> 5644 s, shuffle 20.97 -> 20.97 GB, spill 0.00 -> 0.00 GB, read 70.32 -> 70.32 GB, longest task 71 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 2456 -> 1336 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 11.26 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -134,7 +134,8 @@ def _whole_value(text: Column, dtype: str) -> Column:
     """A field converted to ``dtype``. Numbers written NaN are NULL; ``12.0`` is 12."""
     if dtype in ("int", "bigint"):
         text = F.when(text.contains("."), F.regexp_replace(text, r"\.0+$", "")).otherwise(text)
-    return text if dtype == "string" else F.when(text != "NaN", text).cast(dtype)
+    # Unlike a condition on the text, nullif has the replacement done only once for each value.
+    return text if dtype == "string" else F.nullif(text, F.lit("NaN")).cast(dtype)
 
 
 def load_csvs_by_header(spark: SparkSession, paths: list[str], fields: list[Field]) -> DataFrame:
