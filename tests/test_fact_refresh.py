@@ -47,6 +47,16 @@ def test_changed_spans_are_those_of_a_day_by_day_comparison(spark):
             assert len(changed) == (on(before, customer, day) != on(after, customer, day)), (customer, day)
 
 
+def test_customer_spans_are_worked_out_once(spark):
+    from pyspark.sql import functions as F
+    spans = spark.range(6).select(F.col("id").alias("_c_key"), F.lit(None).cast("date").alias("_from"), F.lit(None).cast("date").alias("_to"),
+                                  (F.col("id") % 2).alias("version"))
+    spans = spans.unionByName(spans.filter("_c_key = 1").withColumn("_c_key", F.lit(None).cast("long")))
+    found = changed_spans(spans, spans.withColumn("version", F.lit(0).cast("long")))
+    assert "Range (0, 6" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(k, None, None) for k in (1, 3, 5)]
+
+
 def linked_rows(fact, star_dims):
     """Fact rows with the content of their dimension rows in place of surrogate keys."""
     lookups = {}

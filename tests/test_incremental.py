@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tillhouse.plans.bronze import largest_row_keys, plan_sales_append, sales_incremental_anti_join_query
+from tillhouse.plans.bronze import largest_row_keys, lines_to_load, plan_sales_append, sales_incremental_anti_join_query
 from tillhouse.operators.incremental import first_seen_plan
 from tillhouse.plans.bronze import keyed_sales_lines
 from tillhouse.schemas import BRONZE_SALES_COLUMNS, SALES_EXTRACT_COLUMNS
@@ -162,3 +162,16 @@ def test_lines_are_not_shuffled_to_meet_the_marks_of_their_files(spark, smallest
     plan_sales_append(extract).appended.explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_loaded_files_are_left_out_without_a_shuffle_of_the_lines(spark, tmp_path):
+    # made-up lines; one has no file name
+    day = dt.datetime(2020, 1, 1)
+    ddl = "extract_file string, landed_at timestamp_ntz, order_number long"
+    lines = [("a", day, 1), ("b", day, 2), ("b", day, 2), ("a", day + dt.timedelta(1), 3), (None, day, 4), ("b", day, None)]
+    spark.createDataFrame(lines, ddl).write.parquet(str(tmp_path / "lines"))
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.append_load("audit", "sales_load_log", spark.createDataFrame([("a", day), (None, day)], ddl.rsplit(",", 1)[0]), "load-1")
+    left = lines_to_load(spark.read.parquet(str(tmp_path / "lines")), warehouse.read("audit", "sales_load_log"))
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(lines[1:], key=str)

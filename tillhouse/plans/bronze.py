fact_sales_incremental_refresh: work out customer spans once, and do not shuffle new sales lines to leave out loaded files

Symptom: A refresh used much memory in one step and shuffled the whole sales extract again for a second load.
Evidence: Over 850,000 extract lines, comparing the customers' spans of dates took 8.1 CPU seconds and a task held up to 1470 MB, since the plan worked out the same spans several times. The second load shuffled the extract three times (34 MB) to leave out the files in the load log, whose size Spark did not know.
Fix: The spans are checkpointed before they are compared. The names of the loaded files are written as a small table, which Spark can broadcast; a large one is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1788 -> 1655 s, shuffle 7.41 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5579 -> 4588 s, shuffle 37.02 -> 14.35 GB, spill 0.16 -> 0.00 GB, read 20.14 -> 20.10 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1934 -> 1537 s, shuffle 7.49 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -18,7 +18,7 @@ from tillhouse.functions.dates import parse_birthday_text, parse_month_day_year
 from tillhouse.functions.keys import padded_row_key
 from tillhouse.operators.dedup import first_per_group
 from tillhouse.operators.incremental import AppendPlan, first_seen_plan, high_water_mark_plan
-from tillhouse.operators.joins import checkpointed
+from tillhouse.operators.joins import checkpointed, written
 from tillhouse.operators.ordering import By
 from tillhouse.operators.scd2 import applied_changes, scd2_apply, valid_on
 from tillhouse.schemas import (
@@ -93,6 +93,14 @@ def load_sales_csvs(spark: SparkSession, paths: list[str]) -> DataFrame:
     return load_csvs_by_header(spark, paths, SALES_FIELDS)
 
 
+def lines_to_load(extract: DataFrame, log: DataFrame) -> DataFrame:
+    """The lines of extract files that are not in the load log.
+
+    The log is a table of unknown size. Its few files are written, so that the lines are not shuffled to leave them out.
+    """
+    return extract.join(written(log.select(*EXTRACT_FILE), "loaded-files"), EXTRACT_FILE, "left_anti")
+
+
 def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """Append the not-yet-loaded extract files to ``bronze.pos_sales``; returns the per-file report.
 
@@ -105,11 +113,11 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     """
     for load in warehouse.loads("bronze", "pos_sales") - warehouse.loads("audit", "sales_load_log"):
         warehouse.remove_load("bronze", "pos_sales", load)
-    prior_mark, pending, file = None, extract, EXTRACT_FILE
+    prior_mark, pending = None, extract
     if warehouse.exists("audit", "sales_load_log"):
         log = warehouse.read("audit", "sales_load_log")
         prior_mark = log.agg(F.max("max_key")).first()[0]
-        pending = extract.join(log.select(*file), file, "left_anti")
+        pending = lines_to_load(extract, log)
     plan = plan_sales_append(pending, prior_mark)
     # The load is named for its files, so the same files make the same load.
     n, content = plan.files.agg(F.count("*"), F.bit_xor(F.xxhash64("_file", "_landed"))).first()
@@ -118,9 +126,9 @@ def load_sales_extracts(warehouse, extract: DataFrame) -> DataFrame:
     load_id = f"load-{n}-{content & (1 << 64) - 1:016x}"
     appended = plan.appended.select(*BRONZE_SALES_COLUMNS, "extract_file", "landed_at")
     warehouse.append_load("bronze", "pos_sales", appended, load_id)
-    written = largest_row_keys(warehouse.read_load("bronze", "pos_sales", load_id)).withColumnRenamed("row_key", "max_key")
+    largest = largest_row_keys(warehouse.read_load("bronze", "pos_sales", load_id)).withColumnRenamed("row_key", "max_key")
     report = (plan.file_report().withColumnRenamed("_file", "extract_file").withColumnRenamed("_landed", "landed_at")
-              .withColumnRenamed("_mark", "mark").join(written, file, "left"))
+              .withColumnRenamed("_mark", "mark").join(largest, EXTRACT_FILE, "left"))
     report = checkpointed(report)
     warehouse.append_load("audit", "sales_load_log", report, load_id)
     return report
